@@ -12,13 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colloscope.operators import analysis as A
+from colloscope.operators import approximate as X
 from colloscope.operators import counts as C
 from colloscope.operators import joins as J
 from colloscope.operators import parsing as P
+from colloscope.operators import quality as Q
 from colloscope.operators import ranking as R
 from colloscope.operators import scoring as S
 from colloscope.plans import collocations as plan
+from colloscope.plans import stages as ST
+from colloscope.session import new_output_dir
 from colloscope.sources import lines as L
+from colloscope.sources import stage
 from colloscope.sources import stopwords as SW
 from colloscope.sources.lines import STOPWORDS_TABLE, table_path
 
@@ -169,8 +175,14 @@ def _report(spark: SparkSession, corpus_dir: str, order: str = "strongest", meth
 
 
 def top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each decade's 100 strongest collocations by log-likelihood ratio."""
-    return _report(spark, corpus_dir)
+    """Each decade's 100 strongest collocations by log-likelihood ratio.
+
+    The report is written as text, one decade per file region in rank
+    order, and the returned rows are read back from it.
+    """
+    out = new_output_dir(spark, "report")
+    stage.write_report(_report(spark, corpus_dir), out)
+    return ST.read_report(spark, out)
 
 
 def top_collocations_largest(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -212,3 +224,193 @@ def ghost_word_pairs(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def impossible_count_pairs(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Pairs whose counts cannot form a contingency table, with the first reason."""
     return S.impossible_count_pairs(_pair_stats(spark, corpus_dir))
+
+
+# Quality checks ------------------------------------------------------------
+
+def quarantine_malformed_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Lines set aside with the first reason the counting job cannot use them."""
+    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    return Q.quarantine_malformed_lines(L.tag_corpus(unigram_lines, bigram_lines), stopwords)
+
+
+def line_category_summary(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Lines and occurrences per (corpus, category) of what counting does with them."""
+    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    return Q.line_category_summary(L.tag_corpus(unigram_lines, bigram_lines), stopwords)
+
+
+def stopword_hit_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Raw lines each stop-list entry removes."""
+    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    return Q.stopword_hit_counts(L.tag_corpus(unigram_lines, bigram_lines), stopwords)
+
+
+def odd_decade_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Decade labels not made from a four-digit year, with the data they carry."""
+    return Q.odd_decade_labels(_kept(spark, corpus_dir))
+
+
+def stopword_mass_by_decade(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per decade, the unigram mass kept and removed by stop words."""
+    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    return Q.stopword_mass_by_decade(L.tag_corpus(unigram_lines, bigram_lines), stopwords)
+
+
+# Analyses ------------------------------------------------------------------
+
+def top_unigrams_per_decade(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each decade's 100 most frequent kept words."""
+    return A.top_unigrams_per_decade(_tables(spark, corpus_dir).unigrams)
+
+
+def top_partners_of_word(spark: SparkSession, corpus_dir: str, word: str | None = None) -> DataFrame:
+    """Per decade, the 100 strongest right-hand partners of a word.
+
+    Without a word, the left word with the most bigram occurrences is used.
+    """
+    tables = _tables(spark, corpus_dir)
+    if word is None:
+        word = A.most_frequent_left_word(tables.bigrams)
+    scored = S.score_log_likelihood(plan.pair_statistics(tables))
+    return A.top_partners_of_word(scored, word if word is not None else "")
+
+
+def pair_score_trend(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every reported pair followed through all decades where it occurs."""
+    scored = _scored(spark, corpus_dir).checkpoint()
+    top = R.top_k_per_decade(scored, plan.REPORT_SIZE).select("w1", "w2", "decade", "rank").checkpoint()
+    return A.pair_score_trend(scored, top, top.count())
+
+
+def new_top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Report rows that were not in the previous decade's report."""
+    return A.new_top_collocations(_report(spark, corpus_dir))
+
+
+def decade_summary(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per decade: corpus size, vocabulary, distinct pairs and scorable pairs."""
+    tables = _tables(spark, corpus_dir)
+    return A.decade_summary(tables, S.score_log_likelihood(plan.pair_statistics(tables)))
+
+
+def report_mode_overlap(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per decade, how far the literal report agrees with the corrected one."""
+    tables = _tables(spark, corpus_dir)
+    stats = plan.pair_statistics(tables)
+    default = plan.score_and_keep_top100(stats)
+    written = plan.score_and_keep_top100(stats, order="text", method="product")
+    return A.report_mode_overlap(default, written)
+
+
+# Approximate statistics ----------------------------------------------------
+
+def approx_decade_vocabulary(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per decade, estimated distinct kept words and word pairs."""
+    return X.approx_decade_vocabulary(_kept(spark, corpus_dir))
+
+
+def approx_frequent_bigrams(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per decade, the pairs above a 0.1% share of its bigram mass."""
+    return X.approx_frequent_bigrams(_tables(spark, corpus_dir).bigrams)
+
+
+def approx_score_quantiles(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per decade, approximate quantiles of the scores."""
+    return X.approx_score_quantiles(_scored(spark, corpus_dir))
+
+
+def approx_top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The report with rare pairs left out before the joins."""
+    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    return plan.approx_top_collocations(unigram_lines, bigram_lines, stopwords)
+
+
+# Stage tables and written outputs --------------------------------------------
+
+def _counts_stage(spark: SparkSession, corpus_dir: str) -> str:
+    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    out = new_output_dir(spark, "counts")
+    kept = plan.corpus_kept_ngrams(unigram_lines, bigram_lines, stopwords)
+    ST.write_count_tables(C.count_ngrams_by_decade(kept), out)
+    return out
+
+
+def count_ngrams_by_decade(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The counting job: writes the three count tables and returns them as one."""
+    tables = ST.read_count_tables(spark, _counts_stage(spark, corpus_dir))
+    null = F.lit(None).cast("string")
+    return (
+        tables.unigrams.select(F.lit("unigram").alias("kind"), F.col("word").alias("w1"), null.alias("w2"),
+                               "decade", "occurrences")
+        .unionByName(tables.bigrams.select(F.lit("bigram").alias("kind"), "w1", "w2", "decade",
+                                           F.col("c12").alias("occurrences")))
+        .unionByName(tables.totals.select(F.lit("decade").alias("kind"), null.alias("w1"), null.alias("w2"),
+                                          "decade", F.col("n").alias("occurrences")))
+    )
+
+
+def _pairs_left_stage(spark: SparkSession, counts_path: str) -> str:
+    tables = ST.read_count_tables(spark, counts_path)
+    out = new_output_dir(spark, "pairs_left")
+    stage.write_stage_table(J.attach_left_counts(tables.bigrams, tables.unigrams), out)
+    return out
+
+
+def _pair_stats_stage(spark: SparkSession, corpus_dir: str) -> str:
+    counts_path = _counts_stage(spark, corpus_dir)
+    pairs_left = stage.read_stage_table(spark, _pairs_left_stage(spark, counts_path), "pairs_left")
+    tables = ST.read_count_tables(spark, counts_path)
+    out = new_output_dir(spark, "pair_stats")
+    stats = J.attach_right_counts_and_totals(pairs_left, tables.unigrams, tables.totals,
+                                             ST.totals_row_count(tables))
+    stage.write_stage_table(stats, out)
+    return out
+
+
+def attach_left_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Reads the written count tables, joins c1 and writes the pairs as text."""
+    pairs_left = _pairs_left_stage(spark, _counts_stage(spark, corpus_dir))
+    return stage.read_stage_table(spark, pairs_left, "pairs_left")
+
+
+def attach_right_counts_and_totals(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Reads pairs with left counts, joins c2 and n and writes pair statistics as text."""
+    return stage.read_stage_table(spark, _pair_stats_stage(spark, corpus_dir), "pair_stats")
+
+
+def attach_decade_totals(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The standalone total join, written as text."""
+    return ST.write_decade_total_join(spark, _counts_stage(spark, corpus_dir), new_output_dir(spark, "totals_join"))
+
+
+def write_stage_table(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Writes pair statistics as TAB-separated text; returns the written lines."""
+    return stage.read_text_lines(spark, _pair_stats_stage(spark, corpus_dir))
+
+
+def score_and_keep_top100(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The ranking job over written pair statistics; writes and returns the report."""
+    stats = stage.read_stage_table(spark, _pair_stats_stage(spark, corpus_dir), "pair_stats")
+    out = new_output_dir(spark, "report")
+    stage.write_report(plan.score_and_keep_top100(stats), out)
+    return ST.read_report(spark, out)
+
+
+def write_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Writes the report as text; returns each written line with its decade and rank."""
+    out = new_output_dir(spark, "report")
+    stage.write_report(_report(spark, corpus_dir), out)
+    return stage.report_lines(ST.read_report(spark, out))
+
+
+def run_all_stages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The full chained run: every stage table, then the report."""
+    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    return ST.run_stages(spark, unigram_lines, bigram_lines, stopwords, new_output_dir(spark, "stages"))
+
+
+def convert_ngram_records(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Converts both raw record stores to one columnar table of lines."""
+    unigram_lines, bigram_lines = L.read_corpus_lines(spark, corpus_dir)
+    return L.convert_ngram_records(unigram_lines, bigram_lines, new_output_dir(spark, "lines"))

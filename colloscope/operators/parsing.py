@@ -96,6 +96,17 @@ class StopList:
             raise ValueError("stop list too long for an inline test")
         return word.isin(self.words)
 
+    def with_stop_flag(self, ngrams: DataFrame, name: str = "is_stop") -> DataFrame:
+        """Adds a boolean column: true when w1 or w2 (if any) is on the list."""
+        w1, w2 = F.col("w1"), F.col("w2")
+        if self.words is not None:
+            return ngrams.withColumn(name, w1.isin(self.words) | (w2.isNotNull() & w2.isin(self.words)))
+        stop = self.words_df
+        flagged = ngrams.join(stop.select(F.col("word").alias("w1"), F.lit(True).alias("_s1")), "w1", "left")
+        flagged = flagged.join(stop.select(F.col("word").alias("w2"), F.lit(True).alias("_s2")), "w2", "left")
+        return flagged.withColumn(name, F.col("_s1").isNotNull() | F.col("_s2").isNotNull()).select(
+            *ngrams.columns, name)
+
     def drop_ngrams(self, ngrams: DataFrame) -> DataFrame:
         """Drop n-grams with any word on the list; no new pair forms across a gap."""
         if self.words is not None:

@@ -9,6 +9,7 @@ per word join, and once on decade for only k rows per decade and task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from colloscope.operators.counts import CountTables, count_tables
 from colloscope.operators.joins import attach_left_counts, attach_right_counts_and_totals
@@ -67,3 +68,17 @@ def top_collocations(unigram_lines: DataFrame, bigram_lines: DataFrame, stopword
     """
     tables = corpus_count_tables(unigram_lines, bigram_lines, stopwords, dedupe)
     return top_collocations_from_counts(tables, k, order, method)
+
+
+def approx_top_collocations(unigram_lines: DataFrame, bigram_lines: DataFrame, stopwords: DataFrame | StopList,
+                            min_count: int = 2, k: int = REPORT_SIZE) -> DataFrame:
+    """The report scored only over pairs seen at least min_count times in their decade.
+
+    Word counts, totals and the scores of the pairs kept are exact; pairs
+    below min_count are never joined or scored.  In a Zipfian corpus most
+    distinct pairs occur once, so the two word joins, the heaviest shuffles
+    of the job, shrink by that share while the strongest pairs stay.
+    """
+    tables = corpus_count_tables(unigram_lines, bigram_lines, stopwords)
+    frequent = CountTables(tables.unigrams, tables.bigrams.where(F.col("c12") >= min_count), tables.totals)
+    return top_collocations_from_counts(frequent, k)

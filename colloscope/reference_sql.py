@@ -165,3 +165,126 @@ SELECT corpus, shard, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT line
 FROM (SELECT '1gram' AS corpus, shard, line_id, ingested_at FROM unigram_lines
       UNION ALL SELECT '2gram', shard, line_id, ingested_at FROM bigram_lines)
 GROUP BY corpus, shard"""
+
+# Every line of both tables with its tokens, words, count text and stop flag.
+_CLASSIFIED = f"""
+lines AS (
+    SELECT '1gram' AS corpus, line_id, value FROM unigram_lines
+    UNION ALL
+    SELECT '2gram' AS corpus, line_id, value FROM bigram_lines
+),
+stop AS (SELECT DISTINCT word FROM stopwords),
+tok AS (SELECT corpus, line_id, value, {_TOKENS} AS t FROM lines),
+cls AS (
+    SELECT corpus, line_id, value, len(t) AS n_tokens, t[1] AS w1,
+           CASE WHEN len(t) = 6 THEN t[2] END AS w2,
+           CASE WHEN len(t) = 5 THEN t[2] WHEN len(t) = 6 THEN t[3] END AS year,
+           CASE WHEN len(t) = 5 THEN t[3] WHEN len(t) = 6 THEN t[4] END AS occ_text
+    FROM tok
+),
+flagged AS (
+    SELECT *,
+           coalesce(w1 IN (SELECT word FROM stop), false)
+           OR coalesce(w2 IN (SELECT word FROM stop), false) AS is_stop,
+           coalesce(regexp_full_match(occ_text, '[+-]?[0-9]+') AND TRY_CAST(occ_text AS BIGINT) IS NOT NULL, false)
+               AS is_int
+    FROM cls
+)"""
+
+QUARANTINE_MALFORMED_LINES_SQL = "WITH " + _CLASSIFIED + """
+SELECT corpus, line_id, value, reason FROM (
+    SELECT *, CASE WHEN n_tokens = 0 THEN 'blank'
+                   WHEN n_tokens NOT IN (5, 6) THEN 'token_count'
+                   WHEN (corpus = '1gram' AND n_tokens = 6) OR (corpus = '2gram' AND n_tokens = 5) THEN 'misplaced'
+                   WHEN NOT is_stop AND NOT is_int THEN 'bad_count' END AS reason
+    FROM flagged) WHERE reason IS NOT NULL"""
+
+LINE_CATEGORY_SUMMARY_SQL = "WITH " + _CLASSIFIED + """
+SELECT corpus, category, CAST(count(*) AS BIGINT) AS lines,
+       CAST(CASE WHEN category IN ('unigram', 'bigram') THEN sum(TRY_CAST(occ_text AS BIGINT)) END AS BIGINT)
+           AS occurrences
+FROM (SELECT *, CASE WHEN n_tokens = 0 THEN 'blank' WHEN n_tokens NOT IN (5, 6) THEN 'other_token_count'
+                     WHEN is_stop THEN 'stop_word' WHEN n_tokens = 5 THEN 'unigram' ELSE 'bigram' END AS category
+      FROM flagged)
+GROUP BY corpus, category"""
+
+STOPWORD_HIT_COUNTS_SQL = "WITH " + _CLASSIFIED + """,
+entries AS (SELECT DISTINCT list, word FROM stopwords)
+SELECT e.list, e.word,
+       CAST((SELECT count(*) FROM cls WHERE n_tokens = 5 AND cls.w1 = e.word) AS BIGINT) AS unigram_hits,
+       CAST((SELECT count(*) FROM cls WHERE n_tokens = 6 AND (cls.w1 = e.word OR cls.w2 = e.word)) AS BIGINT)
+           AS bigram_hits
+FROM entries e"""
+
+STOPWORD_MASS_BY_DECADE_SQL = "WITH " + _CLASSIFIED + """,
+uni AS (SELECT *, left(year, length(year) - 1) || '0-' || left(year, length(year) - 1) || '9' AS decade
+        FROM flagged WHERE n_tokens = 5)
+SELECT decade,
+       CAST(coalesce(sum(CASE WHEN NOT is_stop THEN TRY_CAST(occ_text AS BIGINT) END), 0) AS BIGINT) AS kept_occurrences,
+       CAST(count(*) FILTER (WHERE is_stop) AS BIGINT) AS stop_lines,
+       CAST(coalesce(sum(CASE WHEN is_stop AND is_int THEN TRY_CAST(occ_text AS BIGINT) END), 0) AS BIGINT)
+           AS stop_occurrences,
+       CAST(count(*) FILTER (WHERE is_stop AND NOT is_int) AS BIGINT) AS unparsed_stop_lines
+FROM uni GROUP BY decade"""
+
+ODD_DECADE_LABELS_SQL = "WITH " + _KEPT + """
+SELECT decade, CASE WHEN arity = 1 THEN 'unigram' ELSE 'bigram' END AS kind,
+       CAST(count(*) AS BIGINT) AS lines, CAST(sum(occurrences) AS BIGINT) AS occurrences
+FROM kept
+WHERE NOT (regexp_full_match(decade, '[0-9]{3}0-[0-9]{3}9') AND substr(decade, 1, 3) = substr(decade, 6, 3))
+GROUP BY ALL"""
+
+TOP_UNIGRAMS_PER_DECADE_SQL = "WITH " + _COUNTS + """
+SELECT decade, word, occurrences, rank FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY decade ORDER BY occurrences DESC, word) AS BIGINT) AS rank
+    FROM uni) WHERE rank <= 100"""
+
+NEW_TOP_COLLOCATIONS_SQL = "WITH " + _RANKED + """,
+report AS (SELECT decade, w1 || ' ' || w2 AS bigram, log_lambda, rank FROM ranked WHERE rank <= 100)
+SELECT r.decade, r.bigram, r.log_lambda, r.rank FROM report r
+WHERE regexp_full_match(r.decade, '[0-9]{3}0-[0-9]{3}9') AND substr(r.decade, 1, 3) = substr(r.decade, 6, 3)
+  AND NOT EXISTS (
+    SELECT 1 FROM report p
+    WHERE p.bigram = r.bigram
+      AND p.decade = CAST(CAST(substr(r.decade, 1, 3) AS INTEGER) - 1 AS VARCHAR) || '0-'
+                     || CAST(CAST(substr(r.decade, 1, 3) AS INTEGER) - 1 AS VARCHAR) || '9')"""
+
+DECADE_SUMMARY_SQL = "WITH " + _SCORED + """,
+w AS (SELECT decade, count(*) AS words, sum(occurrences) AS n FROM uni GROUP BY decade),
+p AS (SELECT decade, count(*) AS pairs, sum(c12) AS bigram_occurrences, count(log_lambda) AS scored_pairs
+      FROM scored GROUP BY decade)
+SELECT coalesce(w.decade, p.decade) AS decade, CAST(w.n AS BIGINT) AS n,
+       CAST(coalesce(w.words, 0) AS BIGINT) AS words, CAST(coalesce(p.pairs, 0) AS BIGINT) AS pairs,
+       CAST(coalesce(p.bigram_occurrences, 0) AS BIGINT) AS bigram_occurrences,
+       CAST(coalesce(p.scored_pairs, 0) AS BIGINT) AS scored_pairs,
+       CAST(coalesce(p.pairs, 0) - coalesce(p.scored_pairs, 0) AS BIGINT) AS null_pairs
+FROM w FULL OUTER JOIN p ON w.decade = p.decade"""
+
+PAIR_SCORE_TREND_SQL = "WITH " + _RANKED + """,
+top AS (SELECT w1, w2, decade, rank FROM ranked WHERE rank <= 100),
+pairs AS (SELECT DISTINCT w1, w2 FROM top)
+SELECT s.w1, s.w2, s.decade, s.c12, s.log_lambda, t.rank
+FROM scored s JOIN pairs USING (w1, w2)
+LEFT JOIN top t ON t.w1 = s.w1 AND t.w2 = s.w2 AND t.decade = s.decade"""
+
+TOP_PARTNERS_OF_WORD_SQL = "WITH " + _SCORED + """,
+word AS (SELECT w1 FROM bi GROUP BY w1 ORDER BY sum(c12) DESC, w1 LIMIT 1)
+SELECT decade, w2, c12, log_lambda, rank FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY decade ORDER BY log_lambda, w2) AS BIGINT) AS rank
+    FROM scored WHERE w1 = (SELECT w1 FROM word) AND log_lambda IS NOT NULL) WHERE rank <= 100"""
+
+WRITE_STAGE_TABLE_SQL = "WITH " + _STATS + """
+SELECT concat_ws(chr(9), w1, w2, decade, CAST(c12 AS VARCHAR), CAST(c1 AS VARCHAR), CAST(c2 AS VARCHAR),
+                 CAST(n AS VARCHAR)) AS line
+FROM stats"""
+
+CONVERT_NGRAM_RECORDS_SQL = """
+SELECT '1gram' AS corpus, line_id, value FROM unigram_lines
+UNION ALL SELECT '2gram', line_id, value FROM bigram_lines"""
+
+TOP_COLLOCATIONS_DEDUPLICATED_SQL = TOP_COLLOCATIONS_SQL.replace(
+    "SELECT '1gram' AS corpus, line_id, value FROM unigram_lines\n    UNION ALL\n"
+    "    SELECT '2gram' AS corpus, line_id, value FROM bigram_lines",
+    "SELECT DISTINCT * FROM (SELECT '1gram' AS corpus, line_id, value FROM unigram_lines\n    UNION ALL\n"
+    "    SELECT '2gram' AS corpus, line_id, value FROM bigram_lines)",
+)

@@ -40,22 +40,31 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
-def read_stage_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a stage folder back into its typed table.
+def read_delimited(spark: SparkSession, path: str, columns: list[tuple[str, str]]) -> DataFrame:
+    """Read whitespace-delimited lines with exactly len(columns) fields as typed columns.
 
-    Fields are the whitespace-free tokens of each line; only lines with the
-    table's field count are read, so one folder may mix tables.
+    Fields are the whitespace-free tokens of a line; 'long' fields are parsed
+    as 64-bit integers and a malformed one fails the job.
     """
-    fields = FIELDS_OF[table]
-    _, columns = STAGE_TABLES[fields]
     t = F.col("t")
     lines = spark.read.option("lineSep", "\n").text(path).select(tokens("value").alias("t"))
-    return lines.where(F.size(t) == fields).select(*(
+    return lines.where(F.size(t) == len(columns)).select(*(
         (F.get(t, i) if kind == "string" else parse_count(F.get(t, i), name)).alias(name)
         for i, (name, kind) in enumerate(columns)
     ))
 
 
+def read_stage_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a stage folder back into its typed table.
+
+    The table is told by field count (2 decade totals, 3 unigram counts,
+    4 bigram counts, 5 pairs with left counts, 7 pair statistics); only
+    lines with the table's field count are read, so one folder may mix tables.
+    """
+    _, columns = STAGE_TABLES[FIELDS_OF[table]]
+    return read_delimited(spark, path, columns)
+
+
 def report_lines(report: DataFrame) -> DataFrame:
     """Report rows as text: decade TAB w1 SP w2 TAB score, with decade and rank."""
     line = F.concat_ws("\t", F.col("decade"), F.col("bigram"), score_text(F.col("log_lambda")))
