@@ -165,3 +165,14 @@ def with_decade(lines: DataFrame) -> DataFrame:
     """Each distinct year label of the lines with its decade label."""
     years = split_ngrams(lines, keep=[]).select("year").distinct()
     return years.select("year", decade_of(F.col("year")).alias("decade"))
+
+
+def kept_from_records(ngrams: DataFrame, stopwords: DataFrame | StopList) -> DataFrame:
+    """Stop-word-free typed n-grams with their decade.
+
+    Input: arity, w1, w2 (NULL for unigrams), year and occurrences already
+    parsed, as produced by another tokeniser; output as kept_ngrams.
+    """
+    kept = as_stop_list(stopwords).drop_ngrams(ngrams)
+    return kept.select("arity", "w1", "w2", "year", decade_of(F.col("year")).alias("decade"),
+                       F.col("occurrences").cast("long").alias("occurrences"))

@@ -282,9 +282,14 @@ CONVERT_NGRAM_RECORDS_SQL = """
 SELECT '1gram' AS corpus, line_id, value FROM unigram_lines
 UNION ALL SELECT '2gram', line_id, value FROM bigram_lines"""
 
-TOP_COLLOCATIONS_DEDUPLICATED_SQL = TOP_COLLOCATIONS_SQL.replace(
-    "SELECT '1gram' AS corpus, line_id, value FROM unigram_lines\n    UNION ALL\n"
-    "    SELECT '2gram' AS corpus, line_id, value FROM bigram_lines",
-    "SELECT DISTINCT * FROM (SELECT '1gram' AS corpus, line_id, value FROM unigram_lines\n    UNION ALL\n"
-    "    SELECT '2gram' AS corpus, line_id, value FROM bigram_lines)",
-)
+_ALL_LINES = ("SELECT '1gram' AS corpus, line_id, value FROM unigram_lines\n    UNION ALL\n"
+              "    SELECT '2gram' AS corpus, line_id, value FROM bigram_lines")
+
+
+def deduplicated(sql: str) -> str:
+    """The same query over the line tables with repeated (corpus, line_id) rows counted once."""
+    assert _ALL_LINES in sql
+    return sql.replace(_ALL_LINES, f"SELECT DISTINCT * FROM ({_ALL_LINES})")
+
+
+TOP_COLLOCATIONS_DEDUPLICATED_SQL = deduplicated(TOP_COLLOCATIONS_SQL)
