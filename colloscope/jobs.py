@@ -46,7 +46,8 @@ def _kept(spark: SparkSession, corpus_dir: str, dedupe: bool = False) -> DataFra
 
 
 def _tables(spark: SparkSession, corpus_dir: str, dedupe: bool = False) -> C.CountTables:
-    return C.count_tables(_kept(spark, corpus_dir, dedupe))
+    """Count tables written once to a fresh shared folder, for jobs that read several of them."""
+    return C.materialized_count_tables(_kept(spark, corpus_dir, dedupe), new_output_dir(spark, "counts"))
 
 
 def _pair_stats(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -122,7 +123,7 @@ def count_decade_totals(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def join_right_count(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Bigram counts with their right word's decade count, c2."""
-    tables = _tables(spark, corpus_dir)
+    tables = C.count_tables(_kept(spark, corpus_dir))
     return J.join_right_count(tables.bigrams, tables.unigrams).select("w1", "w2", "decade", "c12", "c2")
 
 
@@ -171,7 +172,8 @@ def format_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def _report(spark: SparkSession, corpus_dir: str, order: str = "strongest", method: str = "log",
             dedupe: bool = False) -> DataFrame:
     unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
-    return plan.top_collocations(unigram_lines, bigram_lines, stopwords, order=order, method=method, dedupe=dedupe)
+    return plan.top_collocations(unigram_lines, bigram_lines, stopwords, order=order, method=method, dedupe=dedupe,
+                                 work_dir=new_output_dir(spark, "report-run"))
 
 
 def top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -261,7 +263,7 @@ def stopword_mass_by_decade(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def top_unigrams_per_decade(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each decade's 100 most frequent kept words."""
-    return A.top_unigrams_per_decade(_tables(spark, corpus_dir).unigrams)
+    return A.top_unigrams_per_decade(C.count_unigrams(_kept(spark, corpus_dir)))
 
 
 def top_partners_of_word(spark: SparkSession, corpus_dir: str, word: str | None = None) -> DataFrame:
@@ -312,7 +314,7 @@ def approx_decade_vocabulary(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def approx_frequent_bigrams(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per decade, the pairs above a 0.1% share of its bigram mass."""
-    return X.approx_frequent_bigrams(_tables(spark, corpus_dir).bigrams)
+    return X.approx_frequent_bigrams(C.count_bigrams(_kept(spark, corpus_dir)))
 
 
 def approx_score_quantiles(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -323,7 +325,8 @@ def approx_score_quantiles(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def approx_top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The report with rare pairs left out before the joins."""
     unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
-    return plan.approx_top_collocations(unigram_lines, bigram_lines, stopwords)
+    return plan.approx_top_collocations(unigram_lines, bigram_lines, stopwords,
+                                        work_dir=new_output_dir(spark, "approx-run"))
 
 
 # Stage tables and written outputs --------------------------------------------

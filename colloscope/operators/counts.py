@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 
 @dataclass
 class CountTables:
-    """The three decade count tables of one corpus."""
+    """The three decade count tables of one corpus.
+
+    totals_rows is the measured row count of totals when known; it bounds
+    the broadcast of the totals in the pair join.
+    """
 
     unigrams: DataFrame  # word, decade, occurrences
     bigrams: DataFrame  # w1, w2, decade, c12
     totals: DataFrame  # decade, n
+    totals_rows: int | None = None
 
 
 def count_ngrams_by_decade(kept: DataFrame) -> DataFrame:
@@ -80,3 +85,31 @@ def count_bigrams(kept: DataFrame) -> DataFrame:
 def count_decade_totals(unigram_counts: DataFrame) -> DataFrame:
     """(decade, n): the sum of a decade's kept unigram occurrences."""
     return unigram_counts.groupBy("decade").agg(F.sum("occurrences").alias("n"))
+
+
+def write_count_table(counts: DataFrame, path: str) -> None:
+    """Write a combined count table as Parquet, one folder per kind."""
+    counts.write.mode("errorifexists").partitionBy("kind").parquet(path)
+
+
+def read_count_table(spark, path: str) -> CountTables:
+    """The three tables of a written count table; each read prunes to its kind.
+
+    The decade totals are measured here (a metadata count of one small
+    folder), so the pair join can broadcast them only when they are small.
+    """
+    tables = split_count_table(spark.read.parquet(path))
+    tables.totals_rows = tables.totals.count()
+    return tables
+
+
+def materialized_count_tables(kept: DataFrame, path: str) -> CountTables:
+    """Count once, write the counts, and read the three tables back.
+
+    The unigram counts feed the left-word join, the right-word join and the
+    totals.  Writing them once means one scan and one shuffle of the input
+    however many consumers read them, and a lost executor later never
+    re-runs the counting.
+    """
+    write_count_table(count_ngrams_by_decade(kept), path)
+    return read_count_table(kept.sparkSession, path)

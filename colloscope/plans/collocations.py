@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colloscope.operators.counts import CountTables, count_tables
+from colloscope.operators.counts import CountTables, count_tables, materialized_count_tables
 from colloscope.operators.joins import attach_left_counts, attach_right_counts_and_totals
 from colloscope.operators.parsing import StopList, kept_ngrams
 from colloscope.operators.ranking import rank_within_decade, report_rows
@@ -29,14 +29,23 @@ def corpus_kept_ngrams(unigram_lines: DataFrame, bigram_lines: DataFrame, stopwo
 
 
 def corpus_count_tables(unigram_lines: DataFrame, bigram_lines: DataFrame, stopwords: DataFrame | StopList,
-                        dedupe: bool = False) -> CountTables:
-    return count_tables(corpus_kept_ngrams(unigram_lines, bigram_lines, stopwords, dedupe))
+                        dedupe: bool = False, work_dir: str | None = None) -> CountTables:
+    """The count tables of both line tables.
+
+    With work_dir the counts are computed once and written there (see
+    materialized_count_tables); without it they stay one lazy plan.
+    """
+    kept = corpus_kept_ngrams(unigram_lines, bigram_lines, stopwords, dedupe)
+    if work_dir is not None:
+        return materialized_count_tables(kept, f"{work_dir.rstrip('/')}/counts")
+    return count_tables(kept)
 
 
 def pair_statistics(tables: CountTables, totals_rows: int | None = None) -> DataFrame:
     """(w1, w2, decade, c12, c1, c2, n) for every decade bigram count."""
     pairs_left = attach_left_counts(tables.bigrams, tables.unigrams)
-    return attach_right_counts_and_totals(pairs_left, tables.unigrams, tables.totals, totals_rows)
+    rows = totals_rows if totals_rows is not None else tables.totals_rows
+    return attach_right_counts_and_totals(pairs_left, tables.unigrams, tables.totals, rows)
 
 
 def score_and_keep_top100(pair_stats: DataFrame, k: int = REPORT_SIZE, order: str = "strongest",
@@ -59,19 +68,20 @@ def top_collocations_from_ngrams(kept: DataFrame, k: int = REPORT_SIZE, order: s
 
 def top_collocations(unigram_lines: DataFrame, bigram_lines: DataFrame, stopwords: DataFrame | StopList,
                      k: int = REPORT_SIZE, order: str = "strongest", method: str = "log",
-                     dedupe: bool = False) -> DataFrame:
+                     dedupe: bool = False, work_dir: str | None = None) -> DataFrame:
     """Each decade's k strongest collocations by log-likelihood ratio.
 
     order: 'strongest' (default), 'largest' or 'text'; method: 'log'
     (default, stable) or 'product'; dedupe counts records delivered twice
-    once.  Columns: decade, bigram, log_lambda, rank.
+    once; work_dir, a shared folder, makes the counts be written once there.
+    Columns: decade, bigram, log_lambda, rank.
     """
-    tables = corpus_count_tables(unigram_lines, bigram_lines, stopwords, dedupe)
+    tables = corpus_count_tables(unigram_lines, bigram_lines, stopwords, dedupe, work_dir)
     return top_collocations_from_counts(tables, k, order, method)
 
 
 def approx_top_collocations(unigram_lines: DataFrame, bigram_lines: DataFrame, stopwords: DataFrame | StopList,
-                            min_count: int = 2, k: int = REPORT_SIZE) -> DataFrame:
+                            min_count: int = 2, k: int = REPORT_SIZE, work_dir: str | None = None) -> DataFrame:
     """The report scored only over pairs seen at least min_count times in their decade.
 
     Word counts, totals and the scores of the pairs kept are exact; pairs
@@ -79,6 +89,7 @@ def approx_top_collocations(unigram_lines: DataFrame, bigram_lines: DataFrame, s
     distinct pairs occur once, so the two word joins, the heaviest shuffles
     of the job, shrink by that share while the strongest pairs stay.
     """
-    tables = corpus_count_tables(unigram_lines, bigram_lines, stopwords)
-    frequent = CountTables(tables.unigrams, tables.bigrams.where(F.col("c12") >= min_count), tables.totals)
+    tables = corpus_count_tables(unigram_lines, bigram_lines, stopwords, work_dir=work_dir)
+    frequent = CountTables(tables.unigrams, tables.bigrams.where(F.col("c12") >= min_count), tables.totals,
+                           tables.totals_rows)
     return top_collocations_from_counts(frequent, k)
