@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colloscope.functions.decades import decade_of
-from colloscope.functions.tokens import parse_count, tokens
+from colloscope.functions.tokens import parse_count, with_tokens
 from colloscope.sources.stopwords import union_stopwords
 
 UNIGRAM_TOKENS = 5
@@ -34,7 +34,7 @@ def split_ngrams(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = ["line_id"] if keep is None else keep
     t = F.col("t")
     n = F.size(t)
-    tokenised = lines.select(*keep, tokens("value").alias("t"))
+    tokenised = with_tokens(lines, *keep)
     return tokenised.where(n.isin(UNIGRAM_TOKENS, BIGRAM_TOKENS)).select(
         *keep,
         F.when(n == UNIGRAM_TOKENS, F.lit(1)).otherwise(F.lit(2)).alias("arity"),
@@ -66,7 +66,7 @@ def read_typed_ngram_records(lines: DataFrame) -> DataFrame:
     t = F.col("t")
     n = F.size(t)
     is_uni = n == UNIGRAM_TOKENS
-    tokenised = lines.select(tokens("value").alias("t")).where(n.isin(UNIGRAM_TOKENS, BIGRAM_TOKENS))
+    tokenised = with_tokens(lines).where(n.isin(UNIGRAM_TOKENS, BIGRAM_TOKENS))
     return tokenised.select(
         F.when(is_uni, F.get(t, 0)).otherwise(F.concat_ws("\t", F.get(t, 0), F.get(t, 1))).alias("gram"),
         F.when(is_uni, F.get(t, 1)).otherwise(F.get(t, 2)).alias("year"),

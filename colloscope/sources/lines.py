@@ -36,15 +36,31 @@ def read_corpus_lines(spark: SparkSession, corpus_dir: str) -> tuple[DataFrame,
     )
 
 
+def spread_small_input(df: DataFrame, key: str = "line_id") -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    Parsing is CPU-bound and a Parquet row group cannot be split, so a few
+    large row groups would leave most cores idle.  Only then are the rows
+    hashed on their record key over the default parallelism (hashing, unlike
+    round-robin, needs no sort to stay deterministic on retry); an input
+    already read as enough partitions, as any corpus-sized one is, is left
+    as it is and costs no shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, key)
+    return df
+
+
 def tag_corpus(unigram_lines: DataFrame, bigram_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Both line tables as one, with corpus '1gram' or '2gram' in front.
 
     Only the named columns travel on, so the scans read nothing else.
     """
     columns = columns or ["line_id", "value"]
-    return unigram_lines.select(F.lit(UNIGRAM_CORPUS).alias("corpus"), *columns).unionByName(
+    return spread_small_input(unigram_lines.select(F.lit(UNIGRAM_CORPUS).alias("corpus"), *columns).unionByName(
         bigram_lines.select(F.lit(BIGRAM_CORPUS).alias("corpus"), *columns)
-    )
+    ))
 
 
 def union_corpora(unigram_lines: DataFrame, bigram_lines: DataFrame) -> DataFrame:

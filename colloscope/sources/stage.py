@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colloscope.functions.scores import score_text
-from colloscope.functions.tokens import parse_count, tokens
+from colloscope.functions.tokens import parse_count, with_tokens
 
 # Stage tables by field count: name and (column, type) in on-disk order.
 STAGE_TABLES = {
@@ -47,7 +47,7 @@ def read_delimited(spark: SparkSession, path: str, columns: list[tuple[str, str]
     as 64-bit integers and a malformed one fails the job.
     """
     t = F.col("t")
-    lines = spark.read.option("lineSep", "\n").text(path).select(tokens("value").alias("t"))
+    lines = with_tokens(spark.read.option("lineSep", "\n").text(path))
     return lines.where(F.size(t) == len(columns)).select(*(
         (F.get(t, i) if kind == "string" else parse_count(F.get(t, i), name)).alias(name)
         for i, (name, kind) in enumerate(columns)
