@@ -27,6 +27,6 @@ def is_regular_decade(decade: Column) -> Column:
 
 
 def previous_decade(decade: Column) -> Column:
-    """Label of the decade before a regular one: 1980-1989 -> 1970-1979."""
-    prefix = (F.substring(decade, 1, 3).cast("int") - 1).cast("string")
+    """Label of the decade before a regular one: 1980-1989 -> 1970-1979; NULL for a non-numeric label."""
+    prefix = (F.substring(decade, 1, 3).try_cast("int") - 1).cast("string")
     return F.concat(prefix, F.lit("0-"), prefix, F.lit("9"))

@@ -23,11 +23,10 @@ def tokens(value: Column | str) -> Column:
 def with_tokens(df: DataFrame, *keep: str, value: str = "value", name: str = "t") -> DataFrame:
     """The kept columns plus the line's tokens as one array column, computed once.
 
-    The tokens come out of a one-element explode.  A generator's output is a
-    new column that the optimizer cannot inline, so filters on the tokens
-    that Catalyst pushes toward the scan reuse the array instead of running
-    the regular expression again for every reference (measured 3x faster).
+    Filters on the tokens then reuse the array instead of running the
+    regular expression again for every reference (measured 3x faster).
     """
+    # A one-element explode, as in with_column_once, keeps the array from being inlined.
     return df.select(*keep, F.explode(F.array(tokens(value))).alias(name))
 
 

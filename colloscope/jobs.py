@@ -29,7 +29,8 @@ from colloscope.sources import stopwords as SW
 from colloscope.sources.lines import STOPWORDS_TABLE, table_path
 
 
-def _inputs(spark: SparkSession, corpus_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_corpus(spark: SparkSession, corpus_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The unigram lines, bigram lines and stop lists of a corpus folder."""
     unigram_lines, bigram_lines = L.read_corpus_lines(spark, corpus_dir)
     stopwords = spark.read.parquet(table_path(corpus_dir, STOPWORDS_TABLE))
     return unigram_lines, bigram_lines, stopwords
@@ -41,7 +42,7 @@ def _all_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def _kept(spark: SparkSession, corpus_dir: str, dedupe: bool = False) -> DataFrame:
-    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    unigram_lines, bigram_lines, stopwords = read_corpus(spark, corpus_dir)
     return plan.corpus_kept_ngrams(unigram_lines, bigram_lines, stopwords, dedupe)
 
 
@@ -87,13 +88,13 @@ def union_stopwords(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def drop_unigram_stopwords(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Kept unigram lines, parsed after stop words are removed."""
-    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    unigram_lines, bigram_lines, stopwords = read_corpus(spark, corpus_dir)
     return P.drop_unigram_stopwords(L.tag_corpus(unigram_lines, bigram_lines), stopwords)
 
 
 def drop_bigram_stopwords(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Kept bigram lines, parsed after stop words are removed."""
-    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    unigram_lines, bigram_lines, stopwords = read_corpus(spark, corpus_dir)
     return P.drop_bigram_stopwords(L.tag_corpus(unigram_lines, bigram_lines), stopwords)
 
 
@@ -171,7 +172,7 @@ def format_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def _report(spark: SparkSession, corpus_dir: str, order: str = "strongest", method: str = "log",
             dedupe: bool = False) -> DataFrame:
-    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    unigram_lines, bigram_lines, stopwords = read_corpus(spark, corpus_dir)
     return plan.top_collocations(unigram_lines, bigram_lines, stopwords, order=order, method=method, dedupe=dedupe,
                                  work_dir=new_output_dir(spark, "report-run"))
 
@@ -232,19 +233,19 @@ def impossible_count_pairs(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def quarantine_malformed_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Lines set aside with the first reason the counting job cannot use them."""
-    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    unigram_lines, bigram_lines, stopwords = read_corpus(spark, corpus_dir)
     return Q.quarantine_malformed_lines(L.tag_corpus(unigram_lines, bigram_lines), stopwords)
 
 
 def line_category_summary(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Lines and occurrences per (corpus, category) of what counting does with them."""
-    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    unigram_lines, bigram_lines, stopwords = read_corpus(spark, corpus_dir)
     return Q.line_category_summary(L.tag_corpus(unigram_lines, bigram_lines), stopwords)
 
 
 def stopword_hit_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Raw lines each stop-list entry removes."""
-    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    unigram_lines, bigram_lines, stopwords = read_corpus(spark, corpus_dir)
     return Q.stopword_hit_counts(L.tag_corpus(unigram_lines, bigram_lines), stopwords)
 
 
@@ -255,7 +256,7 @@ def odd_decade_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def stopword_mass_by_decade(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per decade, the unigram mass kept and removed by stop words."""
-    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    unigram_lines, bigram_lines, stopwords = read_corpus(spark, corpus_dir)
     return Q.stopword_mass_by_decade(L.tag_corpus(unigram_lines, bigram_lines), stopwords)
 
 
@@ -324,7 +325,7 @@ def approx_score_quantiles(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def approx_top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The report with rare pairs left out before the joins."""
-    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    unigram_lines, bigram_lines, stopwords = read_corpus(spark, corpus_dir)
     return plan.approx_top_collocations(unigram_lines, bigram_lines, stopwords,
                                         work_dir=new_output_dir(spark, "approx-run"))
 
@@ -332,7 +333,7 @@ def approx_top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
 # Stage tables and written outputs --------------------------------------------
 
 def _counts_stage(spark: SparkSession, corpus_dir: str) -> str:
-    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    unigram_lines, bigram_lines, stopwords = read_corpus(spark, corpus_dir)
     out = new_output_dir(spark, "counts")
     kept = plan.corpus_kept_ngrams(unigram_lines, bigram_lines, stopwords)
     ST.write_count_tables(C.count_ngrams_by_decade(kept), out)
@@ -409,7 +410,7 @@ def write_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def run_all_stages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The full chained run: every stage table, then the report."""
-    unigram_lines, bigram_lines, stopwords = _inputs(spark, corpus_dir)
+    unigram_lines, bigram_lines, stopwords = read_corpus(spark, corpus_dir)
     return ST.run_stages(spark, unigram_lines, bigram_lines, stopwords, new_output_dir(spark, "stages"))
 
 

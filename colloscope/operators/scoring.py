@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colloscope.functions.once import with_column_once
 from colloscope.functions.scores import impossible_reason, log_likelihood, log_likelihood_product, probabilities
 
 METHODS = ("log", "product")
@@ -24,7 +25,7 @@ def score_log_likelihood(pair_stats: DataFrame, method: str = "log", digits: int
         score = log_likelihood_product(c12, c1, c2, n, digits)
     else:
         raise ValueError(f"method must be one of {METHODS}, not {method!r}")
-    return pair_stats.withColumn("log_lambda", score)
+    return with_column_once(pair_stats, "log_lambda", score)
 
 
 def with_probabilities(pair_stats: DataFrame) -> DataFrame:

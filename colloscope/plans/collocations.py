@@ -16,6 +16,7 @@ from colloscope.operators.joins import attach_left_counts, attach_right_counts_a
 from colloscope.operators.parsing import StopList, kept_ngrams
 from colloscope.operators.ranking import rank_within_decade, report_rows
 from colloscope.operators.scoring import score_log_likelihood
+from colloscope.session import new_output_dir
 from colloscope.sources.lines import tag_corpus
 
 REPORT_SIZE = 100
@@ -28,17 +29,25 @@ def corpus_kept_ngrams(unigram_lines: DataFrame, bigram_lines: DataFrame, stopwo
     return kept_ngrams(lines, stopwords, keep=[], dedupe=dedupe)
 
 
-def corpus_count_tables(unigram_lines: DataFrame, bigram_lines: DataFrame, stopwords: DataFrame | StopList,
-                        dedupe: bool = False, work_dir: str | None = None) -> CountTables:
-    """The count tables of both line tables.
+def kept_count_tables(kept: DataFrame, work_dir: str | None = None, materialize: bool = True) -> CountTables:
+    """The count tables of kept n-grams.
 
-    With work_dir the counts are computed once and written there (see
-    materialized_count_tables); without it they stay one lazy plan.
+    By default the counts are computed once and written to work_dir, or to
+    a fresh folder under the session's shared root (see
+    materialized_count_tables); with materialize=False they stay one lazy
+    plan, which Spark evaluates once per consumer.
     """
+    if not materialize:
+        return count_tables(kept)
+    root = work_dir if work_dir is not None else new_output_dir(kept.sparkSession, "collocations")
+    return materialized_count_tables(kept, f"{root.rstrip('/')}/counts")
+
+
+def corpus_count_tables(unigram_lines: DataFrame, bigram_lines: DataFrame, stopwords: DataFrame | StopList,
+                        dedupe: bool = False, work_dir: str | None = None, materialize: bool = True) -> CountTables:
+    """The count tables of both line tables (see kept_count_tables)."""
     kept = corpus_kept_ngrams(unigram_lines, bigram_lines, stopwords, dedupe)
-    if work_dir is not None:
-        return materialized_count_tables(kept, f"{work_dir.rstrip('/')}/counts")
-    return count_tables(kept)
+    return kept_count_tables(kept, work_dir, materialize)
 
 
 def pair_statistics(tables: CountTables, totals_rows: int | None = None) -> DataFrame:
@@ -61,22 +70,24 @@ def top_collocations_from_counts(tables: CountTables, k: int = REPORT_SIZE, orde
 
 
 def top_collocations_from_ngrams(kept: DataFrame, k: int = REPORT_SIZE, order: str = "strongest",
-                                 method: str = "log") -> DataFrame:
+                                 method: str = "log", work_dir: str | None = None,
+                                 materialize: bool = True) -> DataFrame:
     """The report from already typed, stop-word-free n-grams with a decade column."""
-    return top_collocations_from_counts(count_tables(kept), k, order, method)
+    return top_collocations_from_counts(kept_count_tables(kept, work_dir, materialize), k, order, method)
 
 
 def top_collocations(unigram_lines: DataFrame, bigram_lines: DataFrame, stopwords: DataFrame | StopList,
                      k: int = REPORT_SIZE, order: str = "strongest", method: str = "log",
-                     dedupe: bool = False, work_dir: str | None = None) -> DataFrame:
+                     dedupe: bool = False, work_dir: str | None = None, materialize: bool = True) -> DataFrame:
     """Each decade's k strongest collocations by log-likelihood ratio.
 
     order: 'strongest' (default), 'largest' or 'text'; method: 'log'
     (default, stable) or 'product'; dedupe counts records delivered twice
-    once; work_dir, a shared folder, makes the counts be written once there.
-    Columns: decade, bigram, log_lambda, rank.
+    once; the counts are written once to work_dir (a shared folder, by
+    default a fresh one under the checkpoint folder) unless materialize is
+    False.  Columns: decade, bigram, log_lambda, rank.
     """
-    tables = corpus_count_tables(unigram_lines, bigram_lines, stopwords, dedupe, work_dir)
+    tables = corpus_count_tables(unigram_lines, bigram_lines, stopwords, dedupe, work_dir, materialize)
     return top_collocations_from_counts(tables, k, order, method)
 
 

@@ -20,7 +20,8 @@ def test_counting_reads_only_the_text_column_and_stays_in_the_jvm(spark, data):
     from colloscope.operators.counts import count_ngrams_by_decade
 
     plan = _plan(count_ngrams_by_decade(jobs._kept(spark, data)))
-    assert "ReadSchema: struct<value:string>" in plan
+    # Only the text (and, for a small input spread over the cores, its record key) is read.
+    assert "ReadSchema: struct<value:string>" in plan or "ReadSchema: struct<line_id:bigint,value:string>" in plan
     assert "ingested_at" not in plan and "shard" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     # Partial sums before the shuffle: a hot word is pre-aggregated on every task.

@@ -52,3 +52,20 @@ def test_format_report(spark):
 def test_top_k_plans_a_group_limit_before_the_shuffle(decade):
     plan = top_k_per_decade(decade, 100)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("order", ["strongest", "largest", "text"])
+def test_full_ranking_equals_a_window_over_whole_decades(spark, order):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from colloscope.operators.ranking import order_keys, rank_all_within
+
+    # One hot decade holds most rows; scores repeat so ties fall to the words.
+    rows = [(f"w{i % 97}", f"v{i}", "1980-1989" if i % 5 else f"19{i % 3}0-19{i % 3}9", float(-(i % 13)) / 7)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "w1 string, w2 string, decade string, log_lambda double").repartition(11)
+    got = sorted(tuple(r) for r in rank_all_within(df, order).collect())
+    window = Window.partitionBy("decade").orderBy(*order_keys(order), "w1", "w2")
+    expected = sorted(tuple(r) for r in df.withColumn("rank", F.row_number().over(window).cast("long")).collect())
+    assert got == expected

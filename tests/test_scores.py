@@ -82,7 +82,7 @@ def test_regular_and_previous_decade(spark):
     df = spark.createDataFrame([(d,) for d in labels], "d string")
     rows = df.select(is_regular_decade(F.col("d")).alias("ok"), previous_decade(F.col("d")).alias("p")).collect()
     assert [r.ok for r in rows] == [True, False, False, False, True]
-    assert rows[0].p == "1970-1979" and rows[4].p == "1990-1999"
+    assert rows[0].p == "1970-1979" and rows[4].p == "1990-1999" and rows[3].p is None
 
 
 def test_tokens_split_on_java_whitespace_only(spark):
