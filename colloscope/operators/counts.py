@@ -31,22 +31,18 @@ def count_ngrams_by_decade(kept: DataFrame) -> DataFrame:
 
     kind is 'unigram' (w2 NULL), 'bigram' or 'decade' (w1 and w2 NULL, the
     sum of the decade's kept unigram occurrences).  Bigrams add nothing to
-    a decade row.  The decade rows aggregate the already aggregated unigram
-    rows, so they reuse the one shuffle of the n-gram sums.
+    a decade row.  One aggregation over grouping sets computes the n-gram
+    sums and the decade subtotals together: one scan, one shuffle, and the
+    subtotals collapse to one row per decade in every map task's partial sum.
     """
-    sums = kept.groupBy("arity", "w1", "w2", "decade").agg(F.sum("occurrences").alias("occurrences"))
-    ngram_rows = sums.select(
-        F.when(F.col("arity") == 1, F.lit("unigram")).otherwise(F.lit("bigram")).alias("kind"),
-        "w1", "w2", "decade", "occurrences",
-    )
-    decade_rows = (
-        sums.where(F.col("arity") == 1)
-        .groupBy("decade")
-        .agg(F.sum("occurrences").alias("occurrences"))
-        .select(F.lit("decade").alias("kind"), F.lit(None).cast("string").alias("w1"),
-                F.lit(None).cast("string").alias("w2"), "decade", "occurrences")
-    )
-    return ngram_rows.unionByName(decade_rows)
+    sums = kept.groupingSets(
+        [["arity", "w1", "w2", "decade"], ["arity", "decade"]], "arity", "w1", "w2", "decade"
+    ).agg(F.sum("occurrences").alias("occurrences"), F.grouping("w1").alias("subtotal"))
+    subtotal = F.col("subtotal") == 1
+    unigram = F.col("arity") == 1
+    kind = F.when(subtotal, F.lit("decade")).when(unigram, F.lit("unigram")).otherwise(F.lit("bigram"))
+    # The subtotal of bigrams per decade is not a count table; it is dropped.
+    return sums.where(~subtotal | unigram).select(kind.alias("kind"), "w1", "w2", "decade", "occurrences")
 
 
 def split_count_table(counts: DataFrame) -> CountTables:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colloscope.operators.parsing import read_typed_ngram_records
+
 UNIGRAM_CORPUS = "1gram"
 BIGRAM_CORPUS = "2gram"
 
@@ -118,3 +120,14 @@ def shard_ingest_summary(unigram_lines: DataFrame, bigram_lines: DataFrame) -> D
         F.max("last_arrival").alias("last_arrival"),
         F.sum("null_arrivals").cast("long").alias("null_arrivals"),
     )
+
+
+def read_ngram_text(spark: SparkSession, path: str) -> DataFrame:
+    """Scan plain-text n-gram files into typed records (gram, year, occurrences, pages, books).
+
+    Lines follow the same token rule as the counting job: five tokens make a
+    unigram and six a bigram (gram = the two words joined by TAB), an
+    indented or ragged line reads like any other, and other lines are
+    dropped.  A malformed count fails the scan.
+    """
+    return read_typed_ngram_records(spark.read.option("lineSep", "\n").text(path))

@@ -83,3 +83,13 @@ def test_resume_after_a_stop_writes_the_same_lines(spark, scratch):
     second = StageRun(spark, other)
     for s, expected in lines.items():
         assert sorted(r.line for r in read_text_lines(spark, second.complete_attempt(s)).collect()) == expected
+
+
+def test_plain_text_ngram_files_read_as_typed_records(spark, scratch):
+    from colloscope.sources.lines import read_ngram_text
+
+    path = os.path.join(scratch, "grams.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\titzik 2020 1 1 1\nitzik yeled\t2020\t3\t2\t1\nbad line\n\nספר\t1987\t6\t5\t4")
+    rows = sorted(tuple(r) for r in read_ngram_text(spark, path).collect())
+    assert rows == sorted([("itzik", "2020", 1, 1, 1), ("itzik\tyeled", "2020", 3, 2, 1), ("ספר", "1987", 6, 5, 4)])
