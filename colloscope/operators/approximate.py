@@ -27,10 +27,12 @@ def approx_frequent_bigrams(bigrams: DataFrame, share: float = 0.001) -> DataFra
 
     Counts come from the partially aggregated bigram table, so a reported
     estimate is the pair's count and every pair at or above the share is
-    reported; the decade mass is a tiny aggregate joined by decade.
+    reported.  The decade masses are one row per decade; adaptive execution
+    broadcasts them from their measured size, or splits a hot decade's
+    partition if they are not small.
     """
     mass = bigrams.groupBy("decade").agg(F.sum("c12").alias("mass"))
-    joined = bigrams.join(F.broadcast(mass), "decade")
+    joined = bigrams.join(mass, "decade")
     return joined.where(F.col("c12") >= F.lit(share) * F.col("mass")).select(
         "decade", "w1", "w2", F.col("c12").alias("estimate"))
 

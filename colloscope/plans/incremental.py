@@ -26,6 +26,7 @@ from colloscope.session import list_dirs, path_exists
 from colloscope.sources.lines import tag_corpus
 
 COUNT_KEY = ["kind", "w1", "w2", "decade"]
+MAX_BROADCAST_DELIVERIES = 1_000_000
 DELIVERY_KEY = ["corpus", "shard", "arrival_date"]
 
 
@@ -73,7 +74,12 @@ class CountStore:
         lines = _deliveries(tag_corpus(unigram_lines, bigram_lines,
                                        ["line_id", "value", "shard", "ingested_at"]))
         merged = self.merged_deliveries()
-        new_lines = lines if merged is None else lines.join(F.broadcast(merged), DELIVERY_KEY, "left_anti")
+        if merged is None:
+            new_lines = lines
+        else:
+            # The ledger has one row per shard and arrival date; broadcast it only while that stays small.
+            ledger = F.broadcast(merged) if merged.count() <= MAX_BROADCAST_DELIVERIES else merged
+            new_lines = lines.join(ledger, DELIVERY_KEY, "left_anti")
         new_deliveries = new_lines.select(*DELIVERY_KEY).distinct()
         if new_deliveries.isEmpty():
             current = self.counts()
