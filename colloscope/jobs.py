@@ -209,8 +209,10 @@ def top_collocations_deduplicated(spark: SparkSession, corpus_dir: str) -> DataF
 
 
 def dedupe_ngram_records(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """One row per distinct (corpus, line_id) of both line tables."""
-    return L.dedupe_ngram_records(*L.read_corpus_lines(spark, corpus_dir))
+    """Writes one row per distinct (corpus, line_id) of both line tables; returns what it wrote."""
+    out = new_output_dir(spark, "records")
+    L.dedupe_ngram_records(*L.read_corpus_lines(spark, corpus_dir)).write.partitionBy("corpus").parquet(out)
+    return spark.read.parquet(out).select("corpus", "line_id", "shard", "value", "ingested_at")
 
 
 def shard_ingest_summary(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -232,9 +234,15 @@ def impossible_count_pairs(spark: SparkSession, corpus_dir: str) -> DataFrame:
 # Quality checks ------------------------------------------------------------
 
 def quarantine_malformed_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Lines set aside with the first reason the counting job cannot use them."""
+    """Sets malformed lines aside in a side table and counts the rest without failing.
+
+    Writes the quarantined lines (with their reason) and the count tables of
+    the remaining lines; returns the side table.
+    """
     unigram_lines, bigram_lines, stopwords = read_corpus(spark, corpus_dir)
-    return Q.quarantine_malformed_lines(L.tag_corpus(unigram_lines, bigram_lines), stopwords)
+    out = new_output_dir(spark, "quarantine")
+    plan.quarantine_and_count(L.tag_corpus(unigram_lines, bigram_lines), stopwords, out)
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def line_category_summary(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from colloscope.operators.counts import CountTables, count_tables, materialized_count_tables
 from colloscope.operators.joins import attach_left_counts, attach_right_counts_and_totals
-from colloscope.operators.parsing import StopList, kept_ngrams
+from colloscope.operators.parsing import StopList, as_stop_list, kept_ngrams
+from colloscope.operators.quality import classify_lines, clean_kept_ngrams, quarantine_malformed_lines
 from colloscope.operators.ranking import rank_within_decade, report_rows
 from colloscope.operators.scoring import score_log_likelihood
 from colloscope.session import new_output_dir
@@ -104,3 +105,16 @@ def approx_top_collocations(unigram_lines: DataFrame, bigram_lines: DataFrame, s
     frequent = CountTables(tables.unigrams, tables.bigrams.where(F.col("c12") >= min_count), tables.totals,
                            tables.totals_rows)
     return top_collocations_from_counts(frequent, k)
+
+
+def quarantine_and_count(lines: DataFrame, stopwords: DataFrame | StopList, out: str) -> CountTables:
+    """Write malformed lines to out/quarantine and the counts of the rest to out/counts.
+
+    Input: corpus, line_id, value.  Each job classifies lines in the same
+    narrow pass that tokenises them, so setting lines aside costs no join;
+    the counting never fails on a quarantined line.
+    """
+    stop = as_stop_list(stopwords)
+    root = out.rstrip("/")
+    quarantine_malformed_lines(lines, stop).write.mode("errorifexists").parquet(f"{root}/quarantine")
+    return materialized_count_tables(clean_kept_ngrams(classify_lines(lines, stop)), f"{root}/counts")

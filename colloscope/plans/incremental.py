@@ -16,14 +16,18 @@ arrive days later are a new delivery and are merged, not skipped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colloscope.operators.counts import count_ngrams_by_decade, split_count_table
 from colloscope.operators.parsing import StopList, as_stop_list, kept_ngrams
 from colloscope.plans.collocations import REPORT_SIZE, top_collocations_from_counts
+from colloscope.plans.stages import read_report
 from colloscope.session import list_dirs, path_exists
 from colloscope.sources.lines import tag_corpus
+from colloscope.sources.stage import write_report
 
 COUNT_KEY = ["kind", "w1", "w2", "decade"]
 MAX_BROADCAST_DELIVERIES = 1_000_000
@@ -96,9 +100,19 @@ class CountStore:
         return self.counts()
 
     def report(self, k: int = REPORT_SIZE) -> DataFrame:
-        """The collocation report of the current counts."""
-        counts = self.counts()
-        if counts is None:
+        """The collocation report of the current counts, written once per version.
+
+        The report is written beside the version's counts as text (decade
+        TAB w1 SP w2 TAB score) in an attempt folder and read back; later
+        calls read the committed report instead of recomputing it.
+        """
+        version = self.current_version()
+        if version is None:
             raise ValueError("the count store is empty")
-        tables = split_count_table(counts)
-        return top_collocations_from_counts(tables, k, totals_rows=tables.totals.count())
+        done = [a for a in list_dirs(self.spark, f"{version}/reports") if path_exists(self.spark, f"{a}/_SUCCESS")]
+        if done:
+            return read_report(self.spark, done[-1])
+        tables = split_count_table(self.counts())
+        out = f"{version}/reports/attempt-{uuid.uuid4().hex[:12]}"
+        write_report(top_collocations_from_counts(tables, k, totals_rows=tables.totals.count()), out)
+        return read_report(self.spark, out)

@@ -31,7 +31,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from colloscope.operators.counts import count_ngrams_by_decade, split_count_table
 from colloscope.operators.parsing import StopList, as_stop_list, kept_ngrams
-from colloscope.operators.quality import quarantine_malformed_lines
+from colloscope.operators.quality import classify_lines, clean_kept_ngrams
 from colloscope.plans.collocations import REPORT_SIZE, top_collocations_from_counts
 from colloscope.plans.stages import read_report
 from colloscope.session import list_dirs, path_exists
@@ -104,16 +104,17 @@ class _BatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = batch
         if self.quarantine:
-            batch = batch.persist()
-            bad = quarantine_malformed_lines(batch, self.stop)
-            bad.write.parquet(_attempt(f"{self.root}/{QUARANTINE}", batch_id))
-            lines = batch.join(bad.select("corpus", "line_id"), ["corpus", "line_id"], "left_anti")
-        counts = count_ngrams_by_decade(kept_ngrams(lines, self.stop, keep=[]))
-        counts.write.parquet(_attempt(f"{self.root}/{DELTAS}", batch_id))
+            # Classify once; the side table and the counts both read the persisted result.
+            classified = classify_lines(batch, self.stop).persist()
+            (classified.where(F.col("reason").isNotNull()).select("corpus", "line_id", "value", "reason")
+             .write.parquet(_attempt(f"{self.root}/{QUARANTINE}", batch_id)))
+            kept = clean_kept_ngrams(classified)
+        else:
+            kept = kept_ngrams(batch, self.stop, keep=[])
+        count_ngrams_by_decade(kept).write.parquet(_attempt(f"{self.root}/{DELTAS}", batch_id))
         if self.quarantine:
-            batch.unpersist()
+            classified.unpersist()
         if self.report:
             tables = split_count_table(current_counts(spark, self.root))
             report = top_collocations_from_counts(tables, self.k, totals_rows=tables.totals.count())
