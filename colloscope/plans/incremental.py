@@ -1,13 +1,15 @@
 """Decade count tables kept up to date by merging newly delivered shards.
 
-A count store is a folder of versions.  Version v holds the combined count
-table (kind, w1, w2, decade, occurrences) and the list of shard deliveries
-merged into it, (corpus, shard, arrival_date).  A merge writes version v+1
-as the old counts plus the batch's counts, summed per key, with the
-delivery list extended; the version becomes current only when its counts
-are committed (_SUCCESS), so a failed merge leaves the store unchanged.
-Deliveries already in the list are skipped, so merging the same batch twice
-changes nothing.  Old versions are kept and never rewritten.
+A count store is a folder of merges.  Each merge writes one delta: the
+counts of the newly delivered lines (kind, w1, w2, decade, occurrences) and
+the list of shard deliveries it covered, (corpus, shard, arrival_date).  A
+delta counts only once its counts are committed (_SUCCESS), so a failed
+merge leaves the store as it was.  The stored tables are the per-key sums
+of all committed deltas: adding to existing keys and inserting new ones is
+the same sum.  A merge therefore reads and writes only its own batch;
+compact() folds the deltas into one base when they have piled up.
+Deliveries already merged are skipped, so merging a batch twice changes
+nothing.  Nothing is rewritten in place or deleted.
 
 A delivery is a shard's rows that arrived on one date (rows with no
 arrival time form one delivery of their own): late rows of a shard that
@@ -30,8 +32,8 @@ from colloscope.sources.lines import tag_corpus
 from colloscope.sources.stage import write_report
 
 COUNT_KEY = ["kind", "w1", "w2", "decade"]
-MAX_BROADCAST_DELIVERIES = 1_000_000
 DELIVERY_KEY = ["corpus", "shard", "arrival_date"]
+MAX_BROADCAST_DELIVERIES = 1_000_000
 
 
 def _deliveries(lines: DataFrame) -> DataFrame:
@@ -39,72 +41,86 @@ def _deliveries(lines: DataFrame) -> DataFrame:
 
 
 class CountStore:
-    """Versioned decade count tables under one root folder."""
+    """Decade count tables as a base plus committed deltas under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self) -> list[str]:
-        done = [d for d in list_dirs(self.spark, f"{self.root}/versions")
+    def _committed(self, folder: str) -> list[str]:
+        return [d for d in list_dirs(self.spark, f"{self.root}/{folder}")
                 if path_exists(self.spark, f"{d}/counts/_SUCCESS")]
-        return sorted(done)
+
+    def _live(self) -> list[str]:
+        """The newest committed base, if any, and every committed delta after it."""
+        bases = self._committed("bases")
+        deltas = self._committed("deltas")
+        if not bases:
+            return deltas
+        base = bases[-1]
+        upto = base.rsplit("/", 1)[1].split("upto-", 1)[1]
+        return [base] + [d for d in deltas if d.rsplit("/", 1)[1] > upto]
 
     def current_version(self) -> str | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
+        live = self._live()
+        return live[-1] if live else None
 
     def counts(self) -> DataFrame | None:
-        """The current combined count table, or None for an empty store."""
-        v = self.current_version()
-        return None if v is None else self.spark.read.parquet(f"{v}/counts")
+        """The stored combined count table, or None for an empty store."""
+        live = self._live()
+        if not live:
+            return None
+        parts = self.spark.read.parquet(*(f"{d}/counts" for d in live))
+        if len(live) == 1:
+            return parts
+        return parts.groupBy(*COUNT_KEY).agg(F.sum("occurrences").alias("occurrences"))
 
     def merged_deliveries(self) -> DataFrame | None:
-        v = self.current_version()
-        return None if v is None else self.spark.read.parquet(f"{v}/deliveries")
-
-    def _next_version_dir(self) -> str:
-        v = self.current_version()
-        number = 0 if v is None else int(v.rstrip("/").rsplit("v-", 1)[1]) + 1
-        return f"{self.root}/versions/v-{number:06d}"
+        live = self._live()
+        return None if not live else self.spark.read.parquet(*(f"{d}/deliveries" for d in live))
 
     def merge(self, unigram_lines: DataFrame, bigram_lines: DataFrame,
               stopwords: DataFrame | StopList) -> DataFrame:
         """Merge the deliveries of the line tables not yet in the store; return the counts.
 
-        Only new deliveries are parsed and counted; their counts are added to
-        existing keys and new keys are inserted.
+        Only new deliveries are parsed, counted and written.
         """
         lines = _deliveries(tag_corpus(unigram_lines, bigram_lines,
                                        ["line_id", "value", "shard", "ingested_at"]))
         merged = self.merged_deliveries()
-        if merged is None:
-            new_lines = lines
-        else:
+        if merged is not None:
             # The ledger has one row per shard and arrival date; broadcast it only while that stays small.
             ledger = F.broadcast(merged) if merged.count() <= MAX_BROADCAST_DELIVERIES else merged
-            new_lines = lines.join(ledger, DELIVERY_KEY, "left_anti")
-        new_deliveries = new_lines.select(*DELIVERY_KEY).distinct()
+            lines = lines.join(ledger, DELIVERY_KEY, "left_anti")
+        new_deliveries = lines.select(*DELIVERY_KEY).distinct()
         if new_deliveries.isEmpty():
-            current = self.counts()
-            if current is not None:
-                return current
-        batch = count_ngrams_by_decade(kept_ngrams(new_lines, as_stop_list(stopwords), keep=[]))
-        current = self.counts()
-        combined = batch if current is None else (
-            current.unionByName(batch).groupBy(*COUNT_KEY).agg(F.sum("occurrences").alias("occurrences")))
-        out = self._next_version_dir()
-        deliveries = new_deliveries if merged is None else merged.unionByName(new_deliveries)
-        deliveries.write.parquet(f"{out}/deliveries")
-        combined.write.parquet(f"{out}/counts")
+            return self.counts()
+        batch = count_ngrams_by_decade(kept_ngrams(lines, as_stop_list(stopwords), keep=[]))
+        out = f"{self.root}/deltas/d-{self._next_number():09d}-{uuid.uuid4().hex[:8]}"
+        new_deliveries.write.parquet(f"{out}/deliveries")
+        batch.write.parquet(f"{out}/counts")
         return self.counts()
 
+    def _next_number(self) -> int:
+        names = [d.rsplit("/", 1)[1] for d in list_dirs(self.spark, f"{self.root}/deltas")]
+        return 1 + max((int(n.split("-")[1]) for n in names), default=0)
+
+    def compact(self) -> None:
+        """Fold every live delta into one new base; later reads skip the folded deltas."""
+        live = self._live()
+        if len(live) <= 1:
+            return
+        upto = live[-1].rsplit("/", 1)[1]
+        out = f"{self.root}/bases/base-{uuid.uuid4().hex[:8]}-upto-{upto}"
+        self.merged_deliveries().write.parquet(f"{out}/deliveries")
+        self.counts().write.parquet(f"{out}/counts")
+
     def report(self, k: int = REPORT_SIZE) -> DataFrame:
-        """The collocation report of the current counts, written once per version.
+        """The collocation report of the stored counts, written beside the newest delta.
 
-        The report is written beside the version's counts as text (decade
-        TAB w1 SP w2 TAB score) in an attempt folder and read back; later
-        calls read the committed report instead of recomputing it.
+        The report is written as text (decade TAB w1 SP w2 TAB score) in an
+        attempt folder and read back; later calls for the same state read
+        the committed report instead of recomputing it.
         """
         version = self.current_version()
         if version is None:

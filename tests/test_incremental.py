@@ -44,6 +44,9 @@ def test_merge_equals_full_count_and_is_idempotent(spark, scratch):
     store.merge(ul, bl, stop)
     assert store.current_version() == version
     assert _sorted(store.counts()) == expected
+    # Compaction folds the deltas into a base without changing the counts.
+    store.compact()
+    assert _sorted(store.counts()) == expected
     # A late delivery of an already merged shard is a new delivery and is merged.
     late = _lines(spark, [("1/a", "c 1987 1 1 1", "2026-02-19 10:00:00")], 50)
     store.merge(late, bl.limit(0), stop)

@@ -69,3 +69,14 @@ def test_full_ranking_equals_a_window_over_whole_decades(spark, order):
     window = Window.partitionBy("decade").orderBy(*order_keys(order), "w1", "w2")
     expected = sorted(tuple(r) for r in df.withColumn("rank", F.row_number().over(window).cast("long")).collect())
     assert got == expected
+
+
+def test_report_mode_overlap_counts_rows_and_shared_bigrams(spark):
+    from colloscope.operators.analysis import report_mode_overlap
+
+    schema = "decade string, bigram string, log_lambda double, rank long"
+    default = spark.createDataFrame([("d1", "a b", -3.0, 1), ("d1", "c d", -2.0, 2), ("d2", "e f", -1.0, 1)], schema)
+    written = spark.createDataFrame([("d1", "c d", -2.0, 1), ("d1", "x y", float("nan"), 2),
+                                     ("d3", "g h", -1.0, 1)], schema)
+    got = sorted(tuple(r) for r in report_mode_overlap(default, written).collect())
+    assert got == [("d1", 2, 2, 1), ("d2", 1, 0, 0), ("d3", 0, 1, 0)]
