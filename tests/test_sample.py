@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from colloscope.operators.counts import count_tables
 from colloscope.plans.collocations import corpus_kept_ngrams, pair_statistics, top_collocations

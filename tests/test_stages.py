@@ -1,10 +1,8 @@
 """Stage tables and reports written as text and read back."""
 
 import glob
-import shutil
 import os
-
-import pytest
+import shutil
 
 from colloscope.plans.stages import STAGE_ORDER, StageRun, read_report, run_stages
 from colloscope.sources.stage import read_stage_table, read_text_lines, write_report, write_stage_table
