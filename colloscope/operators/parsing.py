@@ -87,8 +87,9 @@ class StopList:
 
     def __init__(self, stopwords: DataFrame, max_inline: int = MAX_INLINE_STOPWORDS):
         self.words_df = union_stopwords(stopwords)
-        size = self.words_df.count()
-        self.words = [r.word for r in self.words_df.collect()] if size <= max_inline else None
+        # At most max_inline + 1 entries ever reach the driver, whatever the list's size.
+        head = [r.word for r in self.words_df.limit(max_inline + 1).collect()]
+        self.words = head if len(head) <= max_inline else None
 
     def is_stop(self, word: F.Column) -> F.Column:
         """True when the word equals an entry; needs the inline form."""

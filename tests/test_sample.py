@@ -128,3 +128,14 @@ def test_quarantine_sets_aside_and_counts_the_rest(spark, scratch):
                     ("2gram", 101, "misplaced"), ("2gram", 102, "token_count")]
     assert sorted((r.word, r.occurrences) for r in tables.unigrams.collect()) == [("alpha", 3)]
     assert [(r.w1, r.w2, r.c12) for r in tables.bigrams.collect()] == [("alpha", "beta", 2)]
+
+
+def test_long_stop_lists_use_anti_joins(spark):
+    from colloscope.operators.parsing import StopList
+
+    stop = StopList(stop_df(spark, ["the", "a", "of"]), max_inline=2)
+    assert stop.words is None
+    lines = lines_df(spark, ["the 1987 x 1 1", "alpha 1987 3 1 1", "alpha of 1987 1 1 1", "alpha beta 1987 2 1 1"])
+    tables = count_tables(corpus_kept_ngrams(lines, lines_df(spark, [], 100), stop))
+    assert [(r.word, r.occurrences) for r in tables.unigrams.collect()] == [("alpha", 3)]
+    assert [(r.w1, r.w2, r.c12) for r in tables.bigrams.collect()] == [("alpha", "beta", 2)]
