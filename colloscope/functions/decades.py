@@ -26,7 +26,17 @@ def is_regular_decade(decade: Column) -> Column:
     )
 
 
-def previous_decade(decade: Column) -> Column:
-    """Label of the decade before a regular one: 1980-1989 -> 1970-1979; NULL for a non-numeric label."""
-    prefix = (F.substring(decade, 1, 3).try_cast("int") - 1).cast("string")
+def shifted_decade(decade: Column, step: int) -> Column:
+    """Label of the decade `step` decades away from a regular one; NULL for a non-numeric label."""
+    prefix = (F.substring(decade, 1, 3).try_cast("int") + step).cast("string")
     return F.concat(prefix, F.lit("0-"), prefix, F.lit("9"))
+
+
+def previous_decade(decade: Column) -> Column:
+    """Label of the decade before a regular one: 1980-1989 -> 1970-1979."""
+    return shifted_decade(decade, -1)
+
+
+def next_decade(decade: Column) -> Column:
+    """Label of the decade after a regular one: 1980-1989 -> 1990-1999."""
+    return shifted_decade(decade, 1)

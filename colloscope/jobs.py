@@ -299,6 +299,11 @@ def new_top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return A.new_top_collocations(_report(spark, corpus_dir))
 
 
+def dropped_top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Report rows whose bigram is not in the next decade's report."""
+    return A.dropped_top_collocations(_report(spark, corpus_dir))
+
+
 def decade_summary(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per decade: corpus size, vocabulary, distinct pairs and scorable pairs."""
     tables = _tables(spark, corpus_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from colloscope.functions.decades import is_regular_decade, previous_decade
+from colloscope.functions.decades import is_regular_decade, next_decade, previous_decade
 from colloscope.operators.counts import CountTables
 from colloscope.operators.ranking import rank_within_decade
 
@@ -62,6 +62,24 @@ def new_top_collocations(report: DataFrame) -> DataFrame:
     return joined.select("decade", "bigram", "log_lambda", "rank")
 
 
+def dropped_top_collocations(report: DataFrame) -> DataFrame:
+    """Report rows of regular decades whose bigram leaves the report in the next decade.
+
+    Only decades whose next decade has a report take part, so the last
+    decade of a corpus does not report every row as dropped.
+    """
+    current = report.where(is_regular_decade(F.col("decade")))
+    following = report.select(F.col("decade").alias("next_decade"), F.col("bigram").alias("next_bigram"))
+    reported = following.select("next_decade").distinct()
+    with_next = current.join(reported, next_decade(F.col("decade")) == F.col("next_decade"), "left_semi")
+    dropped = with_next.join(
+        following,
+        (next_decade(F.col("decade")) == F.col("next_decade")) & (F.col("bigram") == F.col("next_bigram")),
+        "left_anti",
+    )
+    return dropped.select("decade", "bigram", "log_lambda", "rank")
+
+
 def decade_summary(tables: CountTables, scored: DataFrame) -> DataFrame:
     """Per decade: n, distinct words, distinct pairs, bigram mass and scorable pairs."""
     words = tables.unigrams.groupBy("decade").agg(

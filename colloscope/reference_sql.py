@@ -249,6 +249,14 @@ WHERE regexp_full_match(r.decade, '[0-9]{3}0-[0-9]{3}9') AND substr(r.decade, 1,
       AND p.decade = CAST(CAST(substr(r.decade, 1, 3) AS INTEGER) - 1 AS VARCHAR) || '0-'
                      || CAST(CAST(substr(r.decade, 1, 3) AS INTEGER) - 1 AS VARCHAR) || '9')"""
 
+DROPPED_TOP_COLLOCATIONS_SQL = "WITH " + _RANKED + """,
+report AS (SELECT decade, w1 || ' ' || w2 AS bigram, log_lambda, rank FROM ranked WHERE rank <= 100),
+labelled AS (SELECT *, CAST(CAST(substr(decade, 1, 3) AS INTEGER) + 1 AS VARCHAR) AS np FROM report
+             WHERE regexp_full_match(decade, '[0-9]{3}0-[0-9]{3}9') AND substr(decade, 1, 3) = substr(decade, 6, 3))
+SELECT r.decade, r.bigram, r.log_lambda, r.rank FROM labelled r
+WHERE EXISTS (SELECT 1 FROM report n WHERE n.decade = r.np || '0-' || r.np || '9')
+  AND NOT EXISTS (SELECT 1 FROM report n WHERE n.decade = r.np || '0-' || r.np || '9' AND n.bigram = r.bigram)"""
+
 DECADE_SUMMARY_SQL = "WITH " + _SCORED + """,
 w AS (SELECT decade, count(*) AS words, sum(occurrences) AS n FROM uni GROUP BY decade),
 p AS (SELECT decade, count(*) AS pairs, sum(c12) AS bigram_occurrences, count(log_lambda) AS scored_pairs

@@ -46,7 +46,7 @@ LINE_SCHEMA = StructType([
 ])
 
 COUNT_KEY = ["kind", "w1", "w2", "decade"]
-DELTAS, QUARANTINE, REPORTS, CHECKPOINT = "deltas", "quarantine", "reports", "checkpoint"
+DELTAS, BASES, QUARANTINE, REPORTS, CHECKPOINT = "deltas", "bases", "quarantine", "reports", "checkpoint"
 
 
 def line_stream(spark: SparkSession, source_dir: str, corpus: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -71,15 +71,45 @@ def _attempt(folder: str, batch_id: int) -> str:
     return f"{folder}/batch={batch_id:09d}/attempt-{uuid.uuid4().hex[:12]}"
 
 
+def _batch_number(path: str) -> int:
+    return int(path.rstrip("/").rsplit("batch=", 1)[1].split("/", 1)[0])
+
+
+def _live_counts(spark: SparkSession, root: str) -> list[str]:
+    """The newest committed base, if any, and every batch delta after the batches it folds."""
+    bases = [b for b in list_dirs(spark, f"{root}/{BASES}") if path_exists(spark, f"{b}/_SUCCESS")]
+    deltas = _complete_attempts(spark, f"{root}/{DELTAS}")
+    if not bases:
+        return deltas
+    upto = int(bases[-1].rsplit("upto-", 1)[1].split("-", 1)[0])
+    return [bases[-1]] + [d for d in deltas if _batch_number(d) > upto]
+
+
 def current_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The running count table: the sum of every batch's delta."""
-    paths = _complete_attempts(spark, f"{root}/{DELTAS}")
+    """The running count table: the per-key sum of the base and every later batch's delta."""
+    paths = _live_counts(spark, root)
     if not paths:
         return spark.createDataFrame([], "kind string, w1 string, w2 string, decade string, occurrences bigint")
     deltas = spark.read.parquet(*paths)
     return deltas.groupBy(*COUNT_KEY).agg(F.sum("occurrences").alias("occurrences"))
 
 
+def compact_counts(spark: SparkSession, root: str) -> None:
+    """Fold every committed batch delta into one base, so reads stop growing with batches.
+
+    Safe beside a running stream: only batches committed when the base is
+    started are folded, and a later replay of a folded batch is skipped by
+    its batch number.
+    """
+    deltas = _complete_attempts(spark, f"{root}/{DELTAS}")
+    if len(deltas) <= 1:
+        return
+    upto = max(_batch_number(d) for d in deltas)
+    folded = [p for p in _live_counts(spark, root) if "/batch=" not in p or _batch_number(p) <= upto]
+    counts = spark.read.parquet(*folded).groupBy(*COUNT_KEY).agg(F.sum("occurrences").alias("occurrences"))
+    counts.write.parquet(f"{root}/{BASES}/base-upto-{upto:09d}-{uuid.uuid4().hex[:8]}")
+
+
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     """All lines set aside so far: corpus, line_id, value, reason."""
     paths = _complete_attempts(spark, f"{root}/{QUARANTINE}")

@@ -50,6 +50,7 @@ CASES = {
     "pair_score_trend": sql.PAIR_SCORE_TREND_SQL,
     "new_top_collocations": sql.NEW_TOP_COLLOCATIONS_SQL,
     "decade_summary": sql.DECADE_SUMMARY_SQL,
+    "dropped_top_collocations": sql.DROPPED_TOP_COLLOCATIONS_SQL,
 }
 
 

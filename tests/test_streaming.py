@@ -7,7 +7,7 @@ from colloscope.operators.counts import count_ngrams_by_decade
 from colloscope.operators.quality import quarantine_malformed_lines
 from colloscope.plans.collocations import corpus_kept_ngrams
 from colloscope.sources.lines import tag_corpus
-from colloscope.streaming.counts import current_counts, quarantined_lines, start_count_stream
+from colloscope.streaming.counts import compact_counts, current_counts, quarantined_lines, start_count_stream
 from tests.conftest import stop_df
 
 SCHEMA = "line_id long, shard string, value string, ingested_at timestamp"
@@ -62,6 +62,9 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
     start_count_stream(spark, f"{src_u}/*", f"{good_b}/*", stop, root, max_files_per_trigger=1,
                        quarantine=True).awaitTermination()
     once = sorted(tuple(r) for r in current_counts(spark, root).collect())
+    # Folding the batches into a base changes nothing.
+    compact_counts(spark, root)
+    assert sorted(tuple(r) for r in current_counts(spark, root).collect()) == once
     # Restarting a finished stream changes nothing.
     start_count_stream(spark, f"{src_u}/*", f"{good_b}/*", stop, root, max_files_per_trigger=1,
                        quarantine=True).awaitTermination()
