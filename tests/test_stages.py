@@ -91,3 +91,12 @@ def test_plain_text_ngram_files_read_as_typed_records(spark, scratch):
         f.write("\titzik 2020 1 1 1\nitzik yeled\t2020\t3\t2\t1\nbad line\n\nספר\t1987\t6\t5\t4")
     rows = sorted(tuple(r) for r in read_ngram_text(spark, path).collect())
     assert rows == sorted([("itzik", "2020", 1, 1, 1), ("itzik\tyeled", "2020", 3, 2, 1), ("ספר", "1987", 6, 5, 4)])
+
+
+def test_command_line_report(spark, data_root, scratch):
+    from colloscope.__main__ import main
+
+    out = os.path.join(scratch, "cli-report")
+    main(["report", os.path.join(data_root, "sf0.001"), out])
+    lines = [line for f in glob.glob(os.path.join(out, "part-*")) for line in open(f, encoding="utf-8").read().splitlines()]
+    assert lines and all(len(line.split("\t")) == 3 for line in lines)
