@@ -57,3 +57,22 @@ def test_partner_filter_reaches_the_scan_side(spark, data):
     df = top_partners_of_word(score_log_likelihood(pair_statistics(tables)), "word")
     opt = df._jdf.queryExecution().optimizedPlan().toString()
     assert "word" in opt
+
+
+def test_measured_small_totals_are_broadcast(spark, data, scratch):
+    from colloscope.operators.counts import materialized_count_tables
+    from colloscope.operators.joins import attach_decade_totals
+
+    tables = materialized_count_tables(jobs._kept(spark, data), os.path.join(scratch, "counts"))
+    assert tables.totals_rows is not None and tables.totals_rows < 1000
+    plan = _plan(attach_decade_totals(tables.bigrams, tables.totals, tables.totals_rows))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_full_ranking_spreads_a_decade_over_partitions(spark, data):
+    from colloscope.operators.ranking import rank_all_within
+
+    ranked = rank_all_within(jobs.score_log_likelihood(spark, data))
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    # No window is partitioned by decade over the pairs themselves: ranks come from offsets.
+    assert "rangepartitioning" in plan.lower() or "LogicalRDD" in plan
