@@ -142,13 +142,29 @@ class _BatchWriter:
             kept = clean_kept_ngrams(classified)
         else:
             kept = kept_ngrams(batch, self.stop, keep=[])
-        count_ngrams_by_decade(kept).write.parquet(_attempt(f"{self.root}/{DELTAS}", batch_id))
+        delta_path = _attempt(f"{self.root}/{DELTAS}", batch_id)
+        count_ngrams_by_decade(kept).write.parquet(delta_path)
         if self.quarantine:
             classified.unpersist()
         if self.report:
-            tables = split_count_table(current_counts(spark, self.root))
-            report = top_collocations_from_counts(tables, self.k, totals_rows=tables.totals.count())
-            write_report(report, _attempt(f"{self.root}/{REPORTS}", batch_id))
+            write_report(self._refreshed_report(spark, delta_path), _attempt(f"{self.root}/{REPORTS}", batch_id))
+
+    def _refreshed_report(self, spark: SparkSession, delta_path: str) -> DataFrame:
+        """The report after this batch: decades the batch touched are re-ranked, the rest carried over.
+
+        A pair's statistics depend only on its own decade's counts, so a
+        decade without new counts keeps exactly its previous rows.
+        """
+        counts = current_counts(spark, self.root)
+        previous = _complete_attempts(spark, f"{self.root}/{REPORTS}")
+        if not previous:
+            tables = split_count_table(counts)
+            return top_collocations_from_counts(tables, self.k, totals_rows=tables.totals.count())
+        touched = spark.read.parquet(delta_path).select("decade").distinct()
+        tables = split_count_table(counts.join(touched, "decade", "left_semi"))
+        fresh = top_collocations_from_counts(tables, self.k, totals_rows=tables.totals.count())
+        carried = read_report(spark, previous[-1]).join(touched, "decade", "left_anti")
+        return fresh.unionByName(carried.select(*fresh.columns))
 
 
 def start_count_stream(spark: SparkSession, unigram_source: str, bigram_source: str,
