@@ -115,20 +115,37 @@ class CountStore:
         self.merged_deliveries().write.parquet(f"{out}/deliveries")
         self.counts().write.parquet(f"{out}/counts")
 
+    def _committed_report(self, entry: str) -> str | None:
+        done = [a for a in list_dirs(self.spark, f"{entry}/reports") if path_exists(self.spark, f"{a}/_SUCCESS")]
+        return done[-1] if done else None
+
     def report(self, k: int = REPORT_SIZE) -> DataFrame:
         """The collocation report of the stored counts, written beside the newest delta.
 
         The report is written as text (decade TAB w1 SP w2 TAB score) in an
-        attempt folder and read back; later calls for the same state read
-        the committed report instead of recomputing it.
+        attempt folder and read back.  When an earlier state has a report,
+        only the decades that later deltas touched are re-ranked and the
+        rest are carried over: a pair's statistics depend only on its own
+        decade's counts, so an untouched decade keeps identical rows.
         """
-        version = self.current_version()
-        if version is None:
+        live = self._live()
+        if not live:
             raise ValueError("the count store is empty")
-        done = [a for a in list_dirs(self.spark, f"{version}/reports") if path_exists(self.spark, f"{a}/_SUCCESS")]
-        if done:
-            return read_report(self.spark, done[-1])
-        tables = split_count_table(self.counts())
-        out = f"{version}/reports/attempt-{uuid.uuid4().hex[:12]}"
-        write_report(top_collocations_from_counts(tables, k, totals_rows=tables.totals.count()), out)
+        current = self._committed_report(live[-1])
+        if current is not None:
+            return read_report(self.spark, current)
+        counts = self.counts()
+        earlier = [(i, r) for i, e in enumerate(live) if (r := self._committed_report(e)) is not None]
+        if earlier:
+            i, previous = earlier[-1]
+            touched = self.spark.read.parquet(*(f"{d}/counts" for d in live[i + 1:])).select("decade").distinct()
+            tables = split_count_table(counts.join(touched, "decade", "left_semi"))
+            fresh = top_collocations_from_counts(tables, k, totals_rows=tables.totals.count())
+            carried = read_report(self.spark, previous).join(touched, "decade", "left_anti")
+            report = fresh.unionByName(carried.select(*fresh.columns))
+        else:
+            tables = split_count_table(counts)
+            report = top_collocations_from_counts(tables, k, totals_rows=tables.totals.count())
+        out = f"{live[-1]}/reports/attempt-{uuid.uuid4().hex[:12]}"
+        write_report(report, out)
         return read_report(self.spark, out)

@@ -37,7 +37,10 @@ def test_merge_equals_full_count_and_is_idempotent(spark, scratch):
     (ub, ul), (bb, bl) = _split(uni), _split(bi)
     store = CountStore(spark, os.path.join(scratch, "store"))
     store.merge(ub, bb, stop)
+    assert _sorted(store.report()) == _sorted(top_collocations(ub, bb, stop))
     store.merge(ul, bl, stop)
+    # The refreshed report re-ranks the touched decades and equals a full recount's.
+    assert _sorted(store.report()) == _sorted(top_collocations(uni, bi, stop))
     expected = _sorted(count_ngrams_by_decade(corpus_kept_ngrams(uni, bi, stop)))
     assert _sorted(store.counts()) == expected
     version = store.current_version()
