@@ -19,14 +19,25 @@ INF = float("inf")
 NAN = float("nan")
 
 
-def _k_ln(k: Column, x: Column) -> Column:
-    # k * ln(x), with 0 * ln(0) taken as 0.
-    return F.when(k > 0, k * F.ln(x)).otherwise(F.lit(0.0))
+def _exact(x: Column) -> Column:
+    # Counts as exact decimals, so products of two counts (up to ~1e38) lose nothing.
+    return x.cast("decimal(20,0)")
 
 
-def _k_ln1m(k: Column, x: Column) -> Column:
-    # k * ln(1 - x), accurate for small x, with 0 * ln(0) taken as 0.
-    return F.when(k > 0, k * F.log1p(-x)).otherwise(F.lit(0.0))
+def _cell_divergence(o: Column, r: Column, k: Column, n: Column) -> Column:
+    """O ln(O/E) - (O - E) for one cell, with E = r k / n; never negative.
+
+    Writing 1 + d = O/E = O n / (r k), the term is O log1p(d) - (O n - r k)/n,
+    with O n - r k computed exactly.  Both parts agree to first order and the
+    rest is second order, so the result is accurate to about 1e-16 of |O - E|
+    rather than of O: near-independent pairs with huge counts stay exact to
+    the sixth decimal.  An empty cell contributes E.
+    """
+    rk = _exact(r) * _exact(k)
+    diff = (_exact(o) * _exact(n) - rk).cast("double")
+    rk_d = rk.cast("double")
+    nd = n.cast("double")
+    return F.when(o > 0, o.cast("double") * F.log1p(diff / rk_d) - diff / nd).otherwise(rk_d / nd)
 
 
 def round_score(score: Column, digits: int | None) -> Column:
@@ -49,25 +60,19 @@ def impossible_reason(c12: Column, c1: Column, c2: Column, n: Column) -> Column:
 def log_likelihood(c12: Column, c1: Column, c2: Column, n: Column, digits: int | None = 6) -> Column:
     """Numerically stable score; NULL unless n > 0 and every cell is >= 0.
 
-    Each cell's term is written in binomial form, O * (ln p - ln p_O) with
-    log1p for the complementary probabilities, so the result stays finite
-    and exact to about 1e-8 even for corpus-sized totals where products of
-    probabilities would underflow.
+    Since the cells' O - E sum to zero, -sum O ln(O/E) equals
+    -sum [O ln(O/E) - (O - E)], a sum of non-negative cell divergences
+    (see _cell_divergence).  Nothing cancels between cells, the score is
+    never above 0, and it stays exact to the sixth decimal for corpus-sized
+    totals, where products of probabilities would underflow.
     """
-    a = c12.cast("double")
-    b = (c1 - c12).cast("double")
-    c = (c2 - c12).cast("double")
-    d = (n - c1 - c2 + c12).cast("double")
-    valid = (n > 0) & (c12 >= 0) & (c1 - c12 >= 0) & (c2 - c12 >= 0) & (n - c1 - c2 + c12 >= 0)
-    nd = n.cast("double")
-    p = c2.cast("double") / nd
-    p1 = F.try_divide(a, c1.cast("double"))
-    p2 = F.try_divide(c, (n - c1).cast("double"))
-    score = (
-        (_k_ln(a, p) - _k_ln(a, p1))
-        + (_k_ln1m(b, p) - _k_ln1m(b, p1))
-        + (_k_ln(c, p) - _k_ln(c, p2))
-        + (_k_ln1m(d, p) - _k_ln1m(d, p2))
+    b, c, d = c1 - c12, c2 - c12, n - c1 - c2 + c12
+    valid = (n > 0) & (c12 >= 0) & (b >= 0) & (c >= 0) & (d >= 0)
+    score = -(
+        _cell_divergence(c12, c1, c2, n)
+        + _cell_divergence(b, c1, n - c2, n)
+        + _cell_divergence(c, n - c1, c2, n)
+        + _cell_divergence(d, n - c1, n - c2, n)
     )
     return F.when(valid, round_score(score, digits))
 
