@@ -12,34 +12,15 @@ and a more negative score is stronger evidence of association.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colloscope.functions.once import with_column_once
+
 INF = float("inf")
 NAN = float("nan")
 
 
-def _exact(x: Column) -> Column:
-    # Counts as exact decimals, so products of two counts (up to ~1e38) lose nothing.
-    return x.cast("decimal(20,0)")
-
-
-def _cell_divergence(o: Column, r: Column, k: Column, n: Column) -> Column:
-    """O ln(O/E) - (O - E) for one cell, with E = r k / n; never negative.
-
-    Writing 1 + d = O/E = O n / (r k), the term is O log1p(d) - (O n - r k)/n,
-    with O n - r k computed exactly.  Both parts agree to first order and the
-    rest is second order, so the result is accurate to about 1e-16 of |O - E|
-    rather than of O: near-independent pairs with huge counts stay exact to
-    the sixth decimal.  An empty cell contributes E.
-    """
-    rk = _exact(r) * _exact(k)
-    diff = (_exact(o) * _exact(n) - rk).cast("double")
-    rk_d = rk.cast("double")
-    nd = n.cast("double")
-    return F.when(o > 0, o.cast("double") * F.log1p(diff / rk_d) - diff / nd).otherwise(rk_d / nd)
-
-
 def round_score(score: Column, digits: int | None) -> Column:
     """Round to a fixed number of places and clear a negative zero."""
     if digits is None:
@@ -47,6 +28,24 @@ def round_score(score: Column, digits: int | None) -> Column:
     return F.round(score, digits) + F.lit(0.0)
 
 
+# Dekker's splitter for IEEE doubles, 2^27 + 1: splits a double into two 26-bit halves.
+SPLITTER = 134217729.0
+
+
+def _split(a: Column) -> tuple[Column, Column]:
+    c = a * F.lit(SPLITTER)
+    hi = c - (c - a)
+    return hi, a - hi
+
+
+def _two_product(a: Column, b: Column) -> tuple[Column, Column]:
+    """a * b as p + e exactly (Dekker), for doubles holding integers below 2^53."""
+    p = a * b
+    ah, al = _split(a)
+    bh, bl = _split(b)
+    return p, ((ah * bh - p) + ah * bl + al * bh) + al * bl
+
+
 def impossible_reason(c12: Column, c1: Column, c2: Column, n: Column) -> Column:
     """First reason the counts cannot form a contingency table, or NULL."""
     return (
@@ -57,24 +56,51 @@ def impossible_reason(c12: Column, c1: Column, c2: Column, n: Column) -> Column:
     )
 
 
-def log_likelihood(c12: Column, c1: Column, c2: Column, n: Column, digits: int | None = 6) -> Column:
-    """Numerically stable score; NULL unless n > 0 and every cell is >= 0.
+def with_log_likelihood(df: DataFrame, name: str = "log_lambda", digits: int | None = 6,
+                        counts: tuple[str, str, str, str] = ("c12", "c1", "c2", "n")) -> DataFrame:
+    """df plus the numerically stable score; NULL unless n > 0 and every cell is >= 0.
+
+    Since the four cells' O - E sum to zero, -sum O ln(O/E) equals
+    -sum [O ln(O/E) - (O - E)], a sum of non-negative cell divergences.
+    Writing 1 + d = O/E = O n / (r k), a cell's divergence is
+    O log1p(d) - (O n - r k)/n (or E for an empty cell), and O n - r k is
+    formed exactly from Dekker two-products.  Both parts agree to first
+    order, so the result is accurate to about 1e-16 of |O - E| rather than
+    of O: nothing cancels between cells, the score is never above 0, and
+    near-independent pairs with corpus-sized counts stay exact to the sixth
+    decimal, where products of probabilities would underflow.
 
-    Since the cells' O - E sum to zero, -sum O ln(O/E) equals
-    -sum [O ln(O/E) - (O - E)], a sum of non-negative cell divergences
-    (see _cell_divergence).  Nothing cancels between cells, the score is
-    never above 0, and it stays exact to the sixth decimal for corpus-sized
-    totals, where products of probabilities would underflow.
+    The work is staged over three projections (casts, exact differences,
+    score) so that each generated function stays small and fast.
     """
+    c12, c1, c2, n = (F.col(c) for c in counts)
+    cells = {
+        "a": (c12, c1, c2),
+        "b": (c1 - c12, c1, n - c2),
+        "c": (c2 - c12, n - c1, c2),
+        "d": (n - c1 - c2 + c12, n - c1, n - c2),
+    }
+    tag = "__ll_"
+    staged = df.select("*", n.cast("double").alias(f"{tag}n"), *(
+        x.cast("double").alias(f"{tag}{cell}{part}")
+        for cell, values in cells.items() for part, x in zip("ork", values)))
+    nd = F.col(f"{tag}n")
+    exact = []
+    for cell in cells:
+        o, r, k = (F.col(f"{tag}{cell}{part}") for part in "ork")
+        on, on_err = _two_product(o, nd)
+        rk, rk_err = _two_product(r, k)
+        exact += [((on - rk) + (on_err - rk_err)).alias(f"{tag}{cell}diff"), (rk + rk_err).alias(f"{tag}{cell}rk")]
+    staged = staged.select("*", *exact)
+    divergence = []
+    for cell in cells:
+        o, diff, rk = (F.col(f"{tag}{cell}{part}") for part in ("o", "diff", "rk"))
+        divergence.append(F.when(o > 0, o * F.log1p(diff / rk) - diff / nd).otherwise(rk / nd))
     b, c, d = c1 - c12, c2 - c12, n - c1 - c2 + c12
     valid = (n > 0) & (c12 >= 0) & (b >= 0) & (c >= 0) & (d >= 0)
-    score = -(
-        _cell_divergence(c12, c1, c2, n)
-        + _cell_divergence(b, c1, n - c2, n)
-        + _cell_divergence(c, n - c1, c2, n)
-        + _cell_divergence(d, n - c1, n - c2, n)
-    )
-    return F.when(valid, round_score(score, digits))
+    score = F.when(valid, round_score(-(divergence[0] + divergence[1] + divergence[2] + divergence[3]), digits))
+    keep = [x for x in df.columns if x != name]
+    return with_column_once(staged, name, score).select(*keep, name)
 
 
 def _ieee_divide(a: Column, b: Column) -> Column:

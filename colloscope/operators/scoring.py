@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colloscope.functions.once import with_column_once
-from colloscope.functions.scores import impossible_reason, log_likelihood, log_likelihood_product, probabilities
+from colloscope.functions.scores import (
+    impossible_reason,
+    log_likelihood_product,
+    probabilities,
+    with_log_likelihood,
+)
 
 METHODS = ("log", "product")
 
@@ -20,12 +25,10 @@ def score_log_likelihood(pair_stats: DataFrame, method: str = "log", digits: int
     """
     c12, c1, c2, n = (F.col(c) for c in ("c12", "c1", "c2", "n"))
     if method == "log":
-        score = log_likelihood(c12, c1, c2, n, digits)
-    elif method == "product":
-        score = log_likelihood_product(c12, c1, c2, n, digits)
-    else:
-        raise ValueError(f"method must be one of {METHODS}, not {method!r}")
-    return with_column_once(pair_stats, "log_lambda", score)
+        return with_log_likelihood(pair_stats, "log_lambda", digits)
+    if method == "product":
+        return with_column_once(pair_stats, "log_lambda", log_likelihood_product(c12, c1, c2, n, digits))
+    raise ValueError(f"method must be one of {METHODS}, not {method!r}")
 
 
 def with_probabilities(pair_stats: DataFrame) -> DataFrame:

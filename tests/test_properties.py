@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from colloscope import jobs
-from colloscope.functions.scores import log_likelihood
+from colloscope.functions.scores import with_log_likelihood
 from colloscope.operators import counts as C
 from colloscope.plans.collocations import pair_statistics
 
@@ -50,9 +50,8 @@ def tables(draw):
 @given(st.lists(st.one_of(tables(), near_independent()), min_size=40, max_size=40))
 def test_score_matches_high_precision_and_is_symmetric(spark, rows):
     df = spark.createDataFrame(rows, "c12 long, c1 long, c2 long, n long")
-    c12, c1, c2, n = (F.col(c) for c in ("c12", "c1", "c2", "n"))
-    out = df.select("*", log_likelihood(c12, c1, c2, n, None).alias("s"),
-                    log_likelihood(c12, c2, c1, n, None).alias("t")).collect()
+    swapped = df.withColumn("c1x", F.col("c2")).withColumn("c2x", F.col("c1"))
+    out = with_log_likelihood(with_log_likelihood(swapped, "s", None), "t", None, ("c12", "c1x", "c2x", "n")).collect()
     for r in out:
         exact = float(_exact(r.c12, r.c1, r.c2, r.n))
         assert abs(r.s - exact) <= 1e-13 * abs(exact) + 1e-9

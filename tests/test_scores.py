@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from colloscope.functions.decades import decade_of, is_regular_decade, previous_decade
-from colloscope.functions.scores import log_likelihood, log_likelihood_product, score_text
+from colloscope.functions.scores import log_likelihood_product, score_text, with_log_likelihood
 from colloscope.functions.tokens import tokens
 
 # (c12, c1, c2, n, stable score, product-form score); None is NULL.
@@ -26,9 +26,11 @@ VECTORS = [
 
 @pytest.fixture(scope="module")
 def scored(spark):
-    df = spark.createDataFrame([v[:4] for v in VECTORS], "c12 long, c1 long, c2 long, n long")
+    rows = [(i, *v[:4]) for i, v in enumerate(VECTORS)]
+    df = spark.createDataFrame(rows, "i int, c12 long, c1 long, c2 long, n long")
     cols = [F.col(c) for c in ("c12", "c1", "c2", "n")]
-    return df.select("*", log_likelihood(*cols).alias("log"), log_likelihood_product(*cols).alias("product")).collect()
+    scored = with_log_likelihood(df.withColumn("product", log_likelihood_product(*cols)), "log")
+    return scored.orderBy("i").collect()
 
 
 def _same(a, b):
@@ -55,9 +57,9 @@ def test_product_score_vectors(scored, i):
 
 def test_score_is_symmetric_in_word_counts(spark):
     rows = [(3, 7, 11, 200), (5, 9, 40, 1000), (1, 2, 2, 10)]
-    df = spark.createDataFrame(rows, "c12 long, c1 long, c2 long, n long")
-    out = df.select(log_likelihood(F.col("c12"), F.col("c1"), F.col("c2"), F.col("n")).alias("a"),
-                    log_likelihood(F.col("c12"), F.col("c2"), F.col("c1"), F.col("n")).alias("b")).collect()
+    df = spark.createDataFrame(rows, "c12 long, c1 long, c2 long, n long").withColumn("c2x", F.col("c1")) \
+        .withColumn("c1x", F.col("c2"))
+    out = with_log_likelihood(with_log_likelihood(df, "a"), "b", counts=("c12", "c1x", "c2x", "n")).collect()
     for r in out:
         assert r.a == pytest.approx(r.b, abs=1e-6)
         assert r.a <= 1e-9
