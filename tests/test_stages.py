@@ -100,3 +100,15 @@ def test_command_line_report(spark, data_root, scratch):
     main(["report", os.path.join(data_root, "sf0.001"), out])
     lines = [line for f in glob.glob(os.path.join(out, "part-*")) for line in open(f, encoding="utf-8").read().splitlines()]
     assert lines and all(len(line.split("\t")) == 3 for line in lines)
+
+
+def test_sequencefile_values_read_back_byte_for_byte(spark, scratch):
+    from colloscope.sources.sequencefile import read_ngram_sequencefile
+
+    # Made-up records: keys above 2^32 so they are written as 64-bit integers.
+    values = [" alpha\t1987\t2\t1\t1\r", "", "\t", 'ספר "q\t1987\t1\t1\t1', "x" * 5000, "a  b\t2001\t1\t1\t1\t"]
+    records = [(2**34 + i, v) for i, v in enumerate(values)] + [(2**34, values[0])]
+    path = os.path.join(scratch, "records")
+    spark.sparkContext.parallelize(records, 3).saveAsSequenceFile(path)
+    got = sorted(r.value for r in read_ngram_sequencefile(spark, path).collect())
+    assert got == sorted(values + [values[0]])
