@@ -43,9 +43,11 @@ def _deliveries(lines: DataFrame) -> DataFrame:
 class CountStore:
     """Decade count tables as a base plus committed deltas under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, max_live_deltas: int = 32):
+        """max_live_deltas: after a merge leaves more live deltas than this, they are compacted."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.max_live_deltas = max_live_deltas
 
     def _committed(self, folder: str) -> list[str]:
         return [d for d in list_dirs(self.spark, f"{self.root}/{folder}")
@@ -99,6 +101,8 @@ class CountStore:
         out = f"{self.root}/deltas/d-{self._next_number():09d}-{uuid.uuid4().hex[:8]}"
         new_deliveries.write.parquet(f"{out}/deliveries")
         batch.write.parquet(f"{out}/counts")
+        if len(self._live()) > self.max_live_deltas:
+            self.compact()
         return self.counts()
 
     def _next_number(self) -> int:

@@ -129,8 +129,9 @@ def current_report(spark: SparkSession, root: str) -> DataFrame:
 class _BatchWriter:
     """foreachBatch handler: count one de-duplicated micro-batch."""
 
-    def __init__(self, root: str, stop: StopList, quarantine: bool, report: bool, k: int):
+    def __init__(self, root: str, stop: StopList, quarantine: bool, report: bool, k: int, max_live_deltas: int):
         self.root, self.stop, self.quarantine, self.report, self.k = root, stop, quarantine, report, k
+        self.max_live_deltas = max_live_deltas
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -146,6 +147,8 @@ class _BatchWriter:
         count_ngrams_by_decade(kept).write.parquet(delta_path)
         if self.quarantine:
             classified.unpersist()
+        if len(_live_counts(spark, self.root)) > self.max_live_deltas:
+            compact_counts(spark, self.root)
         if self.report:
             write_report(self._refreshed_report(spark, delta_path), _attempt(f"{self.root}/{REPORTS}", batch_id))
 
@@ -170,20 +173,22 @@ class _BatchWriter:
 def start_count_stream(spark: SparkSession, unigram_source: str, bigram_source: str,
                        stopwords: DataFrame | StopList, root: str, *, quarantine: bool = False,
                        report: bool = False, k: int = REPORT_SIZE, available_now: bool = True,
-                       processing_time: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       processing_time: str | None = None, max_files_per_trigger: int | None = None,
+                       max_live_deltas: int = 64) -> StreamingQuery:
     """Start counting both line streams into root; returns the running query.
 
     quarantine sets malformed lines aside instead of failing on them;
     report rewrites the collocation report after every batch.  With
     available_now the query processes what has arrived and stops; otherwise
     it runs on the processing-time trigger.  Restarting with the same root
-    resumes from the saved progress.
+    resumes from the saved progress.  Once more than max_live_deltas batch
+    deltas have piled up, a batch folds them into a base.
     """
     stop = as_stop_list(stopwords)
     lines = line_stream(spark, unigram_source, UNIGRAM_CORPUS, max_files_per_trigger).unionByName(
         line_stream(spark, bigram_source, BIGRAM_CORPUS, max_files_per_trigger))
     records = lines.dropDuplicates(["corpus", "line_id"])
-    writer = (records.writeStream.foreachBatch(_BatchWriter(root, stop, quarantine, report, k))
+    writer = (records.writeStream.foreachBatch(_BatchWriter(root, stop, quarantine, report, k, max_live_deltas))
               .option("checkpointLocation", f"{root}/{CHECKPOINT}").outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)

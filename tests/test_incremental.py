@@ -35,7 +35,7 @@ def test_merge_equals_full_count_and_is_idempotent(spark, scratch):
     uni, bi = _lines(spark, UNI, 0), _lines(spark, BI, 100)
     stop = stop_df(spark, ["the"])
     (ub, ul), (bb, bl) = _split(uni), _split(bi)
-    store = CountStore(spark, os.path.join(scratch, "store"))
+    store = CountStore(spark, os.path.join(scratch, "store"), max_live_deltas=3)
     store.merge(ub, bb, stop)
     assert _sorted(store.report()) == _sorted(top_collocations(ub, bb, stop))
     store.merge(ul, bl, stop)

@@ -42,8 +42,9 @@ def test_stream_counts_each_record_once_and_quarantines(spark, scratch):
     _write_batches(spark, src_u, UNI_BATCHES)
     _write_batches(spark, src_b, BI_BATCHES)
     root = os.path.join(scratch, "stream")
+    # A tiny delta limit makes the stream compact its counts while it runs.
     query = start_count_stream(spark, f"{src_u}/*", f"{src_b}/*", stop_df(spark, ["the"]), root,
-                               quarantine=True, max_files_per_trigger=1)
+                               quarantine=True, max_files_per_trigger=1, max_live_deltas=1)
     query.awaitTermination()
     assert sorted(tuple(r) for r in current_counts(spark, root).collect()) == _expected(spark, True)
     reasons = sorted((r.line_id, r.reason) for r in quarantined_lines(spark, root).collect())
