@@ -289,9 +289,10 @@ def top_partners_of_word(spark: SparkSession, corpus_dir: str, word: str | None
 
 def pair_score_trend(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every reported pair followed through all decades where it occurs."""
-    scored = _scored(spark, corpus_dir).checkpoint()
+    tables = _tables(spark, corpus_dir)
+    scored = S.score_log_likelihood(plan.pair_statistics(tables))
     top = R.top_k_per_decade(scored, plan.REPORT_SIZE).select("w1", "w2", "decade", "rank").checkpoint()
-    return A.pair_score_trend(scored, top, top.count())
+    return A.pair_score_trend(tables, top, top.count())
 
 
 def new_top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from colloscope.functions.decades import is_regular_decade, next_decade, previous_decade
 from colloscope.operators.counts import CountTables
+from colloscope.operators.joins import attach_left_counts, attach_right_counts_and_totals
 from colloscope.operators.ranking import rank_within_decade
+from colloscope.operators.scoring import score_log_likelihood
 
 # A set of reported pairs up to this size is broadcast to the pair scan.
 MAX_BROADCAST_PAIRS = 1_000_000
@@ -34,19 +36,30 @@ def most_frequent_left_word(bigrams: DataFrame) -> str | None:
     return None if row is None else row.w1
 
 
-def pair_score_trend(scored: DataFrame, ranked_top: DataFrame, pairs_rows: int | None = None) -> DataFrame:
+def pair_score_trend(tables: CountTables, ranked_top: DataFrame, pairs_rows: int | None = None) -> DataFrame:
     """Every reported pair followed over all decades where it has a bigram count.
 
     ranked_top holds each decade's top rows with w1, w2, decade and rank.
-    The set of reported pairs is small (at most k per decade) and is
-    broadcast when its measured size allows.
+    The reported pairs (at most k per decade) and their words are a small,
+    measured set: the count tables are cut down to them before the joins,
+    so following the pairs costs joins over those rows only, not over
+    every pair of the corpus.
     """
     pairs = ranked_top.select("w1", "w2").distinct()
+    words = pairs.select(F.col("w1").alias("word")).union(pairs.select(F.col("w2").alias("word"))).distinct()
     if pairs_rows is not None and pairs_rows <= MAX_BROADCAST_PAIRS:
-        pairs = F.broadcast(pairs)
-    followed = scored.join(pairs, ["w1", "w2"], "left_semi")
+        pairs, words = F.broadcast(pairs), F.broadcast(words)
+    followed = CountTables(
+        unigrams=tables.unigrams.join(words, "word", "left_semi"),
+        bigrams=tables.bigrams.join(pairs, ["w1", "w2"], "left_semi"),
+        totals=tables.totals,
+        totals_rows=tables.totals_rows,
+    )
+    left = attach_left_counts(followed.bigrams, followed.unigrams)
+    stats = attach_right_counts_and_totals(left, followed.unigrams, followed.totals, followed.totals_rows)
+    scored = score_log_likelihood(stats)
     ranks = ranked_top.select("w1", "w2", "decade", "rank")
-    return followed.join(ranks, ["w1", "w2", "decade"], "left").select(
+    return scored.join(ranks, ["w1", "w2", "decade"], "left").select(
         "w1", "w2", "decade", "c12", "log_lambda", "rank")
 
 
