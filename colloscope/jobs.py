@@ -283,8 +283,7 @@ def top_partners_of_word(spark: SparkSession, corpus_dir: str, word: str | None
     tables = _tables(spark, corpus_dir)
     if word is None:
         word = A.most_frequent_left_word(tables.bigrams)
-    scored = S.score_log_likelihood(plan.pair_statistics(tables))
-    return A.top_partners_of_word(scored, word if word is not None else "")
+    return A.top_partners_of_word(tables, word if word is not None else "")
 
 
 def pair_score_trend(spark: SparkSession, corpus_dir: str) -> DataFrame:

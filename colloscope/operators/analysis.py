@@ -22,10 +22,19 @@ def top_unigrams_per_decade(unigrams: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("decade", "word", "occurrences", F.col("rank").cast("long").alias("rank"))
 
 
-def top_partners_of_word(scored: DataFrame, word: str, k: int = 100) -> DataFrame:
-    """Per decade, the k strongest right-hand partners of one word, ties by w2."""
-    own = scored.where(F.col("w1") == F.lit(word))
-    ranked = rank_within_decade(own, "strongest", k, ties=("w2",))
+def top_partners_of_word(tables: CountTables, word: str, k: int = 100) -> DataFrame:
+    """Per decade, the k strongest right-hand partners of one word, ties by w2.
+
+    Only the word's own bigram counts and the unigram counts of the word
+    and its partners are joined and scored, not every pair of the corpus;
+    the partner set is joined as adaptive execution sizes it.
+    """
+    own = tables.bigrams.where(F.col("w1") == F.lit(word))
+    words = own.select(F.col("w2").alias("word")).union(own.select(F.col("w1").alias("word"))).distinct()
+    unigrams = tables.unigrams.join(words, "word", "left_semi")
+    left = attach_left_counts(own, unigrams)
+    stats = attach_right_counts_and_totals(left, unigrams, tables.totals, tables.totals_rows)
+    ranked = rank_within_decade(score_log_likelihood(stats), "strongest", k, ties=("w2",))
     return ranked.select("decade", "w2", "c12", "log_lambda", "rank")
 
 

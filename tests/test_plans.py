@@ -48,15 +48,13 @@ def test_report_reads_the_raw_lines_once(spark, data, scratch):
     assert "counts" in final
 
 
-def test_partner_filter_reaches_the_scan_side(spark, data):
+def test_partner_filter_reaches_the_count_scan(spark, data, scratch):
     from colloscope.operators.analysis import top_partners_of_word
-    from colloscope.operators.scoring import score_log_likelihood
-    from colloscope.plans.collocations import pair_statistics
+    from colloscope.operators.counts import materialized_count_tables
 
-    tables = jobs._tables(spark, data)
-    df = top_partners_of_word(score_log_likelihood(pair_statistics(tables)), "word")
-    opt = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "word" in opt
+    tables = materialized_count_tables(jobs._kept(spark, data), os.path.join(scratch, "counts"))
+    plan = _plan(top_partners_of_word(tables, "word"))
+    assert "PushedFilters: [IsNotNull(w1), EqualTo(w1,word)" in plan or "EqualTo(w1,word)" in plan
 
 
 def test_measured_small_totals_are_broadcast(spark, data, scratch):
