@@ -96,8 +96,9 @@ def exact_duplicates(docs: DataFrame, bits_per_row: int = 16, max_table_mb: int
         F.lit(True).alias("kept"), "text_sha256")
 
     same = marked.where("maybe_repeated").groupBy("text_sha256", "doc_id").agg(F.count("*").alias("copies"))
-    groups = (marked.where("maybe_repeated").groupBy("text_sha256")
-              .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
+    # Stored, so that the join below can split a text that fills a large part of the corpus.
+    groups = stored(marked.where("maybe_repeated").groupBy("text_sha256")
+                    .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "text-groups")
     repeated = same.join(groups, "text_sha256").select(
         "doc_id", "keep_id", "group_size", "text_sha256", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
     return single.unionByName(repeated.select(

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colloscope.llm.chat_format import format_chats, read_back
 from colloscope.llm.exact_dedup import exact_duplicates
 from colloscope.llm.language_id import identify_languages, train_languages
 from colloscope.llm.licenses import scan_licenses
+from colloscope.llm.line_dedup import remove_boilerplate
+from colloscope.llm.mixing import is_sampled, mixture_probabilities
+from colloscope.llm.packing import pack_documents
+from colloscope.llm.top_k_search import top_k_search
 from colloscope.llm.toxicity import score_toxicity, train_toxicity
 
 
@@ -46,3 +53,36 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_languages(docs.where(~held_out))
     found = identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 4096 tokens of the word tokenizer."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return top_k_search(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def mixture_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its sampling probability in a flatter mixture, and whether it is drawn."""
+    docs = mixture_probabilities(read_table(spark, tables_dir, "documents"))
+    return docs.select("doc_id", "source", "lang", "topic", "n_tokens", "sample_probability", is_sampled().alias("sampled"))
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that stand in ten sources or more."""
+    return remove_boilerplate(read_table(spark, tables_dir, "documents"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """What a trainer reads of each conversation in the formatted tree, as counts and checksums."""
+    turns = F.col("turns")
+    digest = lambda column: F.sha2(column.cast("binary"), 256)
+    spoken = F.array_join(F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    trained = F.array_join(F.transform(F.filter(turns, lambda t: t["trained"]), lambda t: t["text"]), "")
+    return read_back(format_chats(conversations)).select(
+        "conv_id", F.size(turns).cast("long").alias("n_turns"), digest(spoken).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"), digest(trained).alias("loss_sha256"),
+        F.aggregate(turns, F.lit(0).cast("long"), lambda total, t: total + t["length"]).alias("formatted_chars"))
