@@ -22,7 +22,7 @@ from colloscope.llm.tables import stored
 from colloscope.llm.text_arrays import text_chunks
 
 END_ID = 1
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 1_500_000
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, fill long"
 _COLUMNS = [field.split()[0] for field in _PIECE.split(", ")]
 
@@ -54,17 +54,18 @@ class WordTokenizer:
     def _learn(self, words: set[str]) -> None:
         """Tokenize new words: those of letters alone together, as each ends in an end-of-word token."""
         stems = {w: w[:-1] if w[-1] in ",." and w[:-1].isalpha() else w for w in words}
-        new = {s for s in stems.values() if s not in self._ids} | ({",", "."} - self._ids.keys())
-        plain = [w for w in new if w.isalpha() and max(w) < "ɐ"]
+        known, plain, other = self._ids, [], []
+        for word in {",", ".", *stems.values()}:
+            if word not in known:
+                (plain if word.isalpha() and max(word) < "ɐ" else other).append(word)
         for i in range(0, len(plain), 2000):
             part = plain[i : i + 2000]
             ids = np.array(self._encode([" ".join(part)])[0].ids, "<u4")
-            cuts = [0, *((np.flatnonzero(self._ends[ids]) + 1) * 4).tolist()]
+            cuts = ((np.flatnonzero(self._ends[ids]) + 1) * 4).tolist()
             buffer = ids.tobytes()
-            self._ids.update(zip(part, (buffer[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
-        other = [w for w in new if not (w.isalpha() and max(w) < "ɐ")]
-        self._ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, self._encode(other), strict=True))
-        self._ids.update((w, self._ids[s] + self._ids[w[-1]]) for w, s in stems.items() if len(s) < len(w))
+            known.update(zip(part, [buffer[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
+        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, self._encode(other), strict=True))
+        known.update((w, known[s] + known[w[-1]]) for w, s in stems.items() if s is not w)
 
     def _encode(self, texts: list[str]):
         return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
