@@ -104,3 +104,20 @@ def exact_duplicates(docs: DataFrame, bits_per_row: int = 16, max_table_mb: int
     return single.unionByName(repeated.select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"),
         "text_sha256"))
+
+
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` (doc_id, text) that `exact_duplicates` keeps, with all their columns.
+
+    Of rows that repeat text and doc_id but differ in other columns, any one stays.
+    """
+    row_id = F.xxhash64("doc_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    marked = (exact_duplicates(docs).groupBy(F.xxhash64("doc_id", "text_sha256").alias("marked_id"))
+              .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies")))
+    marked = stored(marked.where("not kept or copies > 1"), "marked-copies")
+    same_row = row_id == F.col("marked_id")
+    kept = docs.join(marked, same_row, "left_anti")
+    repeated = marked.where("kept")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, same_row, "left_semi").dropDuplicates(["doc_id", "text"]))

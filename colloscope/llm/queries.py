@@ -13,11 +13,16 @@ from colloscope.llm.language_id import identify_languages, train_languages
 from colloscope.llm.licenses import scan_licenses
 from colloscope.llm.line_dedup import remove_boilerplate
 from colloscope.llm.mixing import is_sampled, mixture_probabilities
+from colloscope.llm.ngram_jaccard import near_duplicates
 from colloscope.llm.packing import pack_documents
 from colloscope.llm.top_k_search import top_k_search
 from colloscope.llm.toxicity import score_toxicity, train_toxicity
 
 
+# Texts with this score or a higher one count as toxic.
+TOXIC_FROM = 0.7
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -33,7 +38,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = in_fold("doc_id", 3, 1)
     model = train_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     scored = score_toxicity(docs.select("doc_id", "text"), model, "score")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,3 +92,8 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size(turns).cast("long").alias("n_turns"), digest(spoken).alias("turns_sha256"),
         F.length(trained).cast("long").alias("loss_chars"), digest(trained).alias("loss_sha256"),
         F.aggregate(turns, F.lit(0).cast("long"), lambda total, t: total + t["length"]).alias("formatted_chars"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates of every document."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
