@@ -22,7 +22,6 @@ from colloscope.llm.tables import stored
 from colloscope.llm.text_arrays import text_chunks
 
 END_ID = 1
-MAX_CACHED_WORDS = 1_500_000
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, fill long"
 _COLUMNS = [field.split()[0] for field in _PIECE.split(", ")]
 
@@ -31,10 +30,11 @@ class WordTokenizer:
     """Token ids of texts by a `tokenizers` file whose tokens never span white space.
 
     The ids of each white-space-separated word are kept, so that a frequent word is
-    tokenized once.
+    tokenized once.  All are forgotten when there are more than `cached_words`, which take
+    about 200 bytes each.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_words: int):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
@@ -42,11 +42,12 @@ class WordTokenizer:
         for token, i in self._tokenizer.get_vocab().items():
             self._ends[i] = token.endswith("</w>")
         self._ids: dict[str, bytes] = {}
+        self._cached_words = cached_words
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         words = [text.split() for text in texts]
-        if len(self._ids) > MAX_CACHED_WORDS:
+        if len(self._ids) > self._cached_words:
             self._ids.clear()
         self._learn(set().union(*words).difference(self._ids))
         return [b"".join(map(self._ids.__getitem__, w)) for w in words]
@@ -74,11 +75,11 @@ class WordTokenizer:
 _tokenizers: dict[str, WordTokenizer] = {}
 
 
-def _tokenizer(path: str) -> WordTokenizer:
+def _tokenizer(path: str, cached_words: int) -> WordTokenizer:
     """This process's tokenizer for a file; its words stay known from task to task."""
     if path not in _tokenizers:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        _tokenizers[path] = WordTokenizer(path)
+        _tokenizers[path] = WordTokenizer(path, cached_words)
     return _tokenizers[path]
 
 
@@ -134,9 +135,9 @@ def _typed(table: dict[str, np.ndarray], column: str, start: int) -> pa.Array:
     return pa.array(values, pa.int32() if column == "piece" else pa.int64())
 
 
-def _pack_texts(path: str, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _pack_texts(path: str, cached_words: int, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, parts = _tokenizer(path), [np.zeros((0, 5), np.int64)]
+        tokenizer, parts = _tokenizer(path, cached_words), [np.zeros((0, 5), np.int64)]
         for batch in batches:
             doc_ids = batch.column("doc_id").fill_null(np.iinfo(np.int64).min).to_pylist()
             for first, chunk in text_chunks(batch.column("text")):
@@ -165,7 +166,7 @@ def _pack_again(capacity: int, level: int) -> Callable[[Iterator[pa.RecordBatch]
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, slack: int = 16,
-                   per_task: int = 50_000) -> DataFrame:
+                   per_task: int = 50_000, cached_words: int = 1_500_000) -> DataFrame:
     """Pack every text of `docs` (doc_id, text) into sequences of at most `capacity` tokens.
 
     A document is its text's token ids and END_ID; a null or empty text is END_ID alone.
@@ -175,11 +176,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, s
     integers), sequence_id, offset (tokens before it in the sequence, without gaps).
     Repeated rows are packed as often as they come; an empty table gives no rows; other
     columns are ignored.  A sequence with at most `slack` free tokens is final; about
-    `per_task` of the others meet in one task.
+    `per_task` of the others meet in one task.  Each Python worker remembers the ids of up to
+    about `cached_words` words: more take memory, fewer take time.
     """
     if capacity < 1 or capacity > 1 << 20:
         raise ValueError("capacity must lie between 1 and 2^20 tokens")
-    packed = stored(docs.select("doc_id", "text").mapInArrow(_pack_texts(tokenizer_path, capacity), _PIECE), "packed-0")
+    packed = stored(docs.select("doc_id", "text").mapInArrow(_pack_texts(tokenizer_path, cached_words, capacity), _PIECE), "packed-0")
     done, tasks, level = None, packed.rdd.getNumPartitions() + 1, 0
     while True:
         full = packed.where(F.col("fill") >= capacity - slack)
