@@ -27,7 +27,7 @@ _COLUMNS = [field.split()[0] for field in _PIECE.split(", ")]
 
 
 class WordTokenizer:
-    """Token ids of texts by a `tokenizers` file whose tokens never span white space.
+    """Token ids of UTF-8 texts by a `tokenizers` file whose tokens never span white space.
 
     The ids of each white-space-separated word are kept, so that a frequent word is
     tokenized once.  All are forgotten when there are more than `cached_words`, which take
@@ -41,10 +41,10 @@ class WordTokenizer:
         self._ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
         for token, i in self._tokenizer.get_vocab().items():
             self._ends[i] = token.endswith("</w>")
-        self._ids: dict[str, bytes] = {}
+        self._ids: dict[bytes, bytes] = {}
         self._cached_words = cached_words
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         words = [text.split() for text in texts]
         if len(self._ids) > self._cached_words:
@@ -52,21 +52,25 @@ class WordTokenizer:
         self._learn(set().union(*words).difference(self._ids))
         return [b"".join(map(self._ids.__getitem__, w)) for w in words]
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: set[bytes]) -> None:
         """Tokenize new words: those of letters alone together, as each ends in an end-of-word token."""
-        stems = {w: w[:-1] if w[-1] in ",." and w[:-1].isalpha() else w for w in words}
+        stems = {w: w[:-1] if w[-1:] in b",." and w[:-1].decode("utf-8", "replace").isalpha() else w for w in words}
         known, plain, other = self._ids, [], []
-        for word in {",", ".", *stems.values()}:
+        for word in {b",", b".", *stems.values()}:
             if word not in known:
-                (plain if word.isalpha() and max(word) < "ɐ" else other).append(word)
+                text = word.decode("utf-8", "replace")
+                # Of the letters below U+0250 only this one is more than a letter in lower case.
+                alone = text.isalpha() and max(text) < "\u0250" and "\u0130" not in text
+                (plain if alone else other).append((word, text))
         for i in range(0, len(plain), 2000):
             part = plain[i : i + 2000]
-            ids = np.array(self._encode([" ".join(part)])[0].ids, "<u4")
+            ids = np.array(self._encode([" ".join(text for _, text in part)])[0].ids, "<u4")
             cuts = ((np.flatnonzero(self._ends[ids]) + 1) * 4).tolist()
             buffer = ids.tobytes()
-            known.update(zip(part, [buffer[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, self._encode(other), strict=True))
-        known.update((w, known[s] + known[w[-1]]) for w, s in stems.items() if s is not w)
+            known.update(zip([word for word, _ in part], [buffer[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
+        encoded = self._encode([text for _, text in other])
+        known.update((word, np.array(e.ids, "<u4").tobytes()) for (word, _), e in zip(other, encoded, strict=True))
+        known.update((w, known[stem] + known[w[-1:]]) for w, stem in stems.items() if stem is not w)
 
     def _encode(self, texts: list[str]):
         return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -142,7 +146,7 @@ def _pack_texts(path: str, cached_words: int, capacity: int) -> Callable[[Iterat
             doc_ids = batch.column("doc_id").fill_null(np.iinfo(np.int64).min).to_pylist()
             for first, chunk in text_chunks(batch.column("text")):
                 rows = []
-                for doc_id, ids in zip(doc_ids[first:], tokenizer.encode([t.decode("utf-8", "replace") for t in chunk])):
+                for doc_id, ids in zip(doc_ids[first:], tokenizer.encode(chunk)):
                     ids += END_ID.to_bytes(4, "little")
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[start : start + 4 * capacity]
