@@ -11,6 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Given when counts are read back, as a corpus without kept n-grams leaves no files.
+COUNT_SCHEMA = "w1 string, w2 string, decade string, occurrences long, kind string"
+
 
 @dataclass
 class CountTables:
@@ -94,7 +97,7 @@ def read_count_table(spark, path: str) -> CountTables:
     The decade totals are measured here (a metadata count of one small
     folder), so the pair join can broadcast them only when they are small.
     """
-    tables = split_count_table(spark.read.parquet(path))
+    tables = split_count_table(spark.read.schema(COUNT_SCHEMA).parquet(path))
     tables.totals_rows = tables.totals.count()
     return tables
 

@@ -32,12 +32,6 @@ from colloscope.sources.lines import tag_corpus
 from colloscope.sources.stage import write_report
 
 COUNT_KEY = ["kind", "w1", "w2", "decade"]
-DELIVERY_KEY = ["corpus", "shard", "arrival_date"]
-MAX_BROADCAST_DELIVERIES = 1_000_000
-
-
-def _deliveries(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("arrival_date", F.coalesce(F.to_date("ingested_at").cast("string"), F.lit("none")))
 
 
 class CountStore:
@@ -59,8 +53,9 @@ class CountStore:
         deltas = self._committed("deltas")
         if not bases:
             return deltas
-        base = bases[-1]
-        upto = base.rsplit("/", 1)[1].split("upto-", 1)[1]
+        # A base is as new as the last delta folded into it; its own name starts at random.
+        base = max(bases, key=lambda d: d.rsplit("upto-", 1)[1])
+        upto = base.rsplit("upto-", 1)[1]
         return [base] + [d for d in deltas if d.rsplit("/", 1)[1] > upto]
 
     def current_version(self) -> str | None:
@@ -77,30 +72,27 @@ class CountStore:
             return parts
         return parts.groupBy(*COUNT_KEY).agg(F.sum("occurrences").alias("occurrences"))
 
-    def merged_deliveries(self) -> DataFrame | None:
+    def merged_batches(self) -> DataFrame | None:
+        """The names of the batches merged so far."""
         live = self._live()
-        return None if not live else self.spark.read.parquet(*(f"{d}/deliveries" for d in live))
+        return None if not live else self.spark.read.parquet(*(f"{d}/batches" for d in live))
 
-    def merge(self, unigram_lines: DataFrame, bigram_lines: DataFrame,
+    def merge(self, batch: str, unigram_lines: DataFrame, bigram_lines: DataFrame,
               stopwords: DataFrame | StopList) -> DataFrame:
-        """Merge the deliveries of the line tables not yet in the store; return the counts.
+        """Add a named batch of line tables to the store; return the counts.
 
-        Only new deliveries are parsed, counted and written.
+        A batch whose name was merged before changes nothing.  One with a new name
+        counts in full, whatever shards or rows it shares with earlier ones.
+        Only the batch itself is parsed, counted and written.
         """
-        lines = _deliveries(tag_corpus(unigram_lines, bigram_lines,
-                                       ["line_id", "value", "shard", "ingested_at"]))
-        merged = self.merged_deliveries()
-        if merged is not None:
-            # The ledger has one row per shard and arrival date; broadcast it only while that stays small.
-            ledger = F.broadcast(merged) if merged.count() <= MAX_BROADCAST_DELIVERIES else merged
-            lines = lines.join(ledger, DELIVERY_KEY, "left_anti")
-        new_deliveries = lines.select(*DELIVERY_KEY).distinct()
-        if new_deliveries.isEmpty():
+        merged = self.merged_batches()
+        if merged is not None and not merged.where(F.col("batch") == batch).isEmpty():
             return self.counts()
-        batch = count_ngrams_by_decade(kept_ngrams(lines, as_stop_list(stopwords), keep=[]))
+        lines = tag_corpus(unigram_lines, bigram_lines, ["line_id", "value"])
+        counted = count_ngrams_by_decade(kept_ngrams(lines, as_stop_list(stopwords), keep=[]))
         out = f"{self.root}/deltas/d-{self._next_number():09d}-{uuid.uuid4().hex[:8]}"
-        new_deliveries.write.parquet(f"{out}/deliveries")
-        batch.write.parquet(f"{out}/counts")
+        self.spark.createDataFrame([(batch,)], "batch string").write.parquet(f"{out}/batches")
+        counted.write.parquet(f"{out}/counts")
         if len(self._live()) > self.max_live_deltas:
             self.compact()
         return self.counts()
@@ -116,11 +108,11 @@ class CountStore:
             return
         upto = live[-1].rsplit("/", 1)[1]
         out = f"{self.root}/bases/base-{uuid.uuid4().hex[:8]}-upto-{upto}"
-        self.merged_deliveries().write.parquet(f"{out}/deliveries")
+        self.merged_batches().write.parquet(f"{out}/batches")
         self.counts().write.parquet(f"{out}/counts")
 
-    def _committed_report(self, entry: str) -> str | None:
-        done = [a for a in list_dirs(self.spark, f"{entry}/reports") if path_exists(self.spark, f"{a}/_SUCCESS")]
+    def _committed_report(self, entry: str, k: int) -> str | None:
+        done = [a for a in list_dirs(self.spark, f"{entry}/reports/top-{k}") if path_exists(self.spark, f"{a}/_SUCCESS")]
         return done[-1] if done else None
 
     def report(self, k: int = REPORT_SIZE) -> DataFrame:
@@ -135,11 +127,11 @@ class CountStore:
         live = self._live()
         if not live:
             raise ValueError("the count store is empty")
-        current = self._committed_report(live[-1])
+        current = self._committed_report(live[-1], k)
         if current is not None:
             return read_report(self.spark, current)
         counts = self.counts()
-        earlier = [(i, r) for i, e in enumerate(live) if (r := self._committed_report(e)) is not None]
+        earlier = [(i, r) for i, e in enumerate(live) if (r := self._committed_report(e, k)) is not None]
         if earlier:
             i, previous = earlier[-1]
             touched = self.spark.read.parquet(*(f"{d}/counts" for d in live[i + 1:])).select("decade").distinct()
@@ -150,6 +142,6 @@ class CountStore:
         else:
             tables = split_count_table(counts)
             report = top_collocations_from_counts(tables, k, totals_rows=tables.totals.count())
-        out = f"{live[-1]}/reports/attempt-{uuid.uuid4().hex[:12]}"
+        out = f"{live[-1]}/reports/top-{k}/attempt-{uuid.uuid4().hex[:12]}"
         write_report(report, out)
         return read_report(self.spark, out)

@@ -26,7 +26,7 @@ from colloscope.operators.counts import CountTables, count_ngrams_by_decade
 from colloscope.operators.joins import attach_decade_totals, attach_left_counts, attach_right_counts_and_totals
 from colloscope.operators.parsing import StopList
 from colloscope.plans.collocations import REPORT_SIZE, corpus_kept_ngrams, score_and_keep_top100
-from colloscope.session import list_dirs, path_exists
+from colloscope.session import hadoop_fs, list_dirs, path_exists
 from colloscope.sources.stage import (
     read_delimited,
     read_stage_table,
@@ -61,6 +61,10 @@ def write_count_tables(counts: DataFrame, path: str) -> None:
     folder = F.create_map(*(x for k, v in COUNT_FOLDERS.items() for x in (F.lit(k), F.lit(v))))[kind]
     (counts.select(folder.alias("table"), line.alias("line"))
      .write.mode("errorifexists").partitionBy("table").text(path))
+    # A kind without rows gets an empty folder, so that it reads back as an empty table.
+    for name in COUNT_FOLDERS.values():
+        fs, folder_path = hadoop_fs(counts.sparkSession, f"{path}/table={name}")
+        fs.mkdirs(folder_path)
 
 
 def read_count_tables(spark: SparkSession, path: str) -> CountTables:

@@ -55,8 +55,10 @@ def test_score_quantiles_rank_error(spark, data):
         assert lo - 0.01 * n - 1 <= r.q * n <= hi + 0.01 * n + 1
 
 
-def test_pruned_report_keeps_only_exact_scores(spark, data):
+def test_approximate_report_is_complete_and_its_scores_exact(spark, data):
     exact = {(r.decade, r.bigram): r.log_lambda for r in jobs.score_log_likelihood(spark, data)
              .select("decade", F.concat_ws(" ", "w1", "w2").alias("bigram"), "log_lambda").collect()}
     for r in jobs.approx_top_collocations(spark, data).collect():
         assert exact[(r.decade, r.bigram)] == pytest.approx(r.log_lambda, abs=1e-6)
+    whole = {(r.decade, r.bigram) for r in jobs.top_collocations(spark, data).collect()}
+    assert {(r.decade, r.bigram) for r in jobs.approx_top_collocations(spark, data).collect()} == whole

@@ -36,21 +36,41 @@ def test_merge_equals_full_count_and_is_idempotent(spark, scratch):
     stop = stop_df(spark, ["the"])
     (ub, ul), (bb, bl) = _split(uni), _split(bi)
     store = CountStore(spark, os.path.join(scratch, "store"), max_live_deltas=3)
-    store.merge(ub, bb, stop)
+    store.merge("early", ub, bb, stop)
     assert _sorted(store.report()) == _sorted(top_collocations(ub, bb, stop))
-    store.merge(ul, bl, stop)
+    store.merge("rest", ul, bl, stop)
     # The refreshed report re-ranks the touched decades and equals a full recount's.
     assert _sorted(store.report()) == _sorted(top_collocations(uni, bi, stop))
     expected = _sorted(count_ngrams_by_decade(corpus_kept_ngrams(uni, bi, stop)))
     assert _sorted(store.counts()) == expected
     version = store.current_version()
-    store.merge(ul, bl, stop)
+    store.merge("rest", ul, bl, stop)
     assert store.current_version() == version
     assert _sorted(store.counts()) == expected
     # Compaction folds the deltas into a base without changing the counts.
     store.compact()
     assert _sorted(store.counts()) == expected
-    # A late delivery of an already merged shard is a new delivery and is merged.
+    # A batch with a new name counts, though its shard was merged before.
     late = _lines(spark, [("1/a", "c 1987 1 1 1", "2026-02-19 10:00:00")], 50)
-    store.merge(late, bl.limit(0), stop)
+    store.merge("later", late, bl.limit(0), stop)
     assert _sorted(store.report()) == _sorted(top_collocations(uni.unionByName(late), bi, stop))
+
+
+def test_batches_of_one_shard_and_day_add_up(spark, scratch):
+    stop, none = stop_df(spark, ["the"]), _lines(spark, BI, 0).limit(0)
+    for arrived in ("2026-02-02 10:00:00", None):
+        store = CountStore(spark, os.path.join(scratch, f"store-{arrived is None}"))
+        for name, count in (("one", 5), ("two", 7), ("one", 5), ("two", 7)):
+            store.merge(name, _lines(spark, [("1/a", f"a 1987 {count} 1 1", arrived)], 0), none, stop)
+        assert [r.occurrences for r in store.counts().where("kind = 'unigram'").collect()] == [12]
+
+
+def test_report_size_and_newest_base(spark, scratch):
+    uni, bi, stop = _lines(spark, UNI, 0), _lines(spark, BI, 100), stop_df(spark, ["the"])
+    store = CountStore(spark, os.path.join(scratch, "store"))
+    for i in range(4):
+        store.merge(f"batch {i}", uni, bi, stop)
+        store.compact()
+        assert len(store._live()) == 1
+    assert store.report(100).count() > 1
+    assert store.report(1).count() == 1
