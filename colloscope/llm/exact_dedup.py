@@ -115,7 +115,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     marked = (exact_duplicates(docs).groupBy(F.xxhash64("doc_id", "text_sha256").alias("marked_id"))
               .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies")))
     marked = stored(marked.where("not kept or copies > 1"), "marked-copies")
-    same_row = row_id == F.col("marked_id")
+    same_row = row_id == marked["marked_id"]
     kept = docs.join(marked, same_row, "left_anti")
     repeated = marked.where("kept")
     if repeated.isEmpty():
