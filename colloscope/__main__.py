@@ -2,6 +2,8 @@
 
   report  CORPUS_DIR OUT_DIR [--order strongest|largest|text] [--method log|product] [--dedupe]
           Write each decade's 100 strongest collocations as text to OUT_DIR.
+  records UNIGRAM_FILES BIGRAM_FILES OUT_DIR [--stop-list FILE ...]
+          The same report from SequenceFiles of records and plain text stop lists.
   stages  CORPUS_DIR ROOT_DIR [--resume]
           Run the chained stages under ROOT_DIR, resuming from complete stages with --resume.
 
@@ -14,7 +16,7 @@ from __future__ import annotations
 
 import argparse
 
-from colloscope.jobs import read_corpus
+from colloscope.jobs import read_corpus, report_from_record_files
 from colloscope.plans.collocations import top_collocations
 from colloscope.plans.stages import run_stages
 from colloscope.session import build_session
@@ -30,6 +32,11 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--order", default="strongest", choices=["strongest", "largest", "text"])
     rep.add_argument("--method", default="log", choices=["log", "product"])
     rep.add_argument("--dedupe", action="store_true")
+    rec = sub.add_parser("records")
+    rec.add_argument("unigram_files")
+    rec.add_argument("bigram_files")
+    rec.add_argument("out_dir")
+    rec.add_argument("--stop-list", action="append", default=[])
     st = sub.add_parser("stages")
     st.add_argument("corpus_dir")
     st.add_argument("root_dir")
@@ -37,6 +44,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session()
+    if args.command == "records":
+        report_from_record_files(spark, args.unigram_files, args.bigram_files, args.stop_list, args.out_dir)
+        return
     unigram_lines, bigram_lines, stopwords = read_corpus(spark, args.corpus_dir)
     if args.command == "report":
         report = top_collocations(unigram_lines, bigram_lines, stopwords, order=args.order, method=args.method,

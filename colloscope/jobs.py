@@ -27,6 +27,7 @@ from colloscope.sources import lines as L
 from colloscope.sources import stage
 from colloscope.sources import stopwords as SW
 from colloscope.sources.lines import STOPWORDS_TABLE, table_path
+from colloscope.sources.sequencefile import read_record_lines
 
 
 def read_corpus(spark: SparkSession, corpus_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -72,8 +73,17 @@ def parse_ngram_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def read_typed_ngram_records(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """All lines as typed records keeping occurrences, pages and books."""
-    return P.read_typed_ngram_records(_all_lines(spark, corpus_dir))
+    """All lines as typed records keeping occurrences, pages and books.
+
+    Records are written once; those with a count that is not an integer lie in a folder of
+    their own, malformed=true, with the line they come from, so that a supplier can be told.
+    """
+    out = new_output_dir(spark, "records")
+    records = P.read_typed_ngram_records(_all_lines(spark, corpus_dir), keep=("corpus", "line_id", "value"))
+    malformed = F.col("occurrences").isNull() | F.col("pages").isNull() | F.col("books").isNull()
+    records = records.withColumn("malformed", malformed).withColumn("value", F.when(F.col("malformed"), F.col("value")))
+    records.write.partitionBy("malformed").parquet(out)
+    return spark.read.schema(records.schema).parquet(out).select("gram", "year", "occurrences", "pages", "books")
 
 
 def read_stopwords(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -124,7 +134,7 @@ def count_decade_totals(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def join_right_count(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Bigram counts with their right word's decade count, c2."""
-    tables = C.count_tables(_kept(spark, corpus_dir))
+    tables = _tables(spark, corpus_dir)
     return J.join_right_count(tables.bigrams, tables.unigrams).select("w1", "w2", "decade", "c12", "c2")
 
 
@@ -188,6 +198,17 @@ def top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return ST.read_report(spark, out)
 
 
+def report_from_record_files(spark: SparkSession, unigram_files: str, bigram_files: str, stop_lists: list[str],
+                             out: str) -> DataFrame:
+    """The report from SequenceFiles of n-gram records and plain text stop lists, written to out as text."""
+    lines = [read_record_lines(spark, files) for files in (unigram_files, bigram_files)]
+    words = SW.read_stopword_file(spark, stop_lists[0], stop_lists[0]) if stop_lists else spark.createDataFrame([], "list string, word string")
+    for path in stop_lists[1:]:
+        words = words.unionByName(SW.read_stopword_file(spark, path, path))
+    stage.write_report(plan.top_collocations(*lines, words), out)
+    return ST.read_report(spark, out)
+
+
 def top_collocations_largest(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each decade's 100 pairs with the largest (nearest 0) scores."""
     return _report(spark, corpus_dir, order="largest")
@@ -241,8 +262,8 @@ def quarantine_malformed_lines(spark: SparkSession, corpus_dir: str) -> DataFram
     """
     unigram_lines, bigram_lines, stopwords = read_corpus(spark, corpus_dir)
     out = new_output_dir(spark, "quarantine")
-    plan.quarantine_and_count(L.tag_corpus(unigram_lines, bigram_lines), stopwords, out)
-    return spark.read.parquet(f"{out}/quarantine")
+    quarantined, _ = plan.quarantine_and_count(L.tag_corpus(unigram_lines, bigram_lines), stopwords, out)
+    return quarantined
 
 
 def line_category_summary(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -291,17 +312,17 @@ def pair_score_trend(spark: SparkSession, corpus_dir: str) -> DataFrame:
     tables = _tables(spark, corpus_dir)
     scored = S.score_log_likelihood(plan.pair_statistics(tables))
     top = R.top_k_per_decade(scored, plan.REPORT_SIZE).select("w1", "w2", "decade", "rank").checkpoint()
-    return A.pair_score_trend(tables, top, top.count())
+    return A.pair_score_trend(tables, top)
 
 
 def new_top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Report rows that were not in the previous decade's report."""
-    return A.new_top_collocations(_report(spark, corpus_dir))
+    return A.new_top_collocations(top_collocations(spark, corpus_dir))
 
 
 def dropped_top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Report rows whose bigram is not in the next decade's report."""
-    return A.dropped_top_collocations(_report(spark, corpus_dir))
+    return A.dropped_top_collocations(top_collocations(spark, corpus_dir))
 
 
 def decade_summary(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -319,6 +340,43 @@ def report_mode_overlap(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return A.report_mode_overlap(default, written)
 
 
+def word_partner_drift(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per word and decade, how alike its right-hand partners are to those of the decade before."""
+    return A.word_partner_drift(_pair_stats(spark, corpus_dir))
+
+
+def word_frequency_trend(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each kept word's share of the corpus year by year, plain and smoothed over seven years."""
+    words = _kept(spark, corpus_dir).where("arity = 1").groupBy(F.col("w1").alias("word"), "year")
+    out = new_output_dir(spark, "yearly-counts")
+    words.agg(F.sum("occurrences").alias("occurrences")).write.parquet(out)
+    return A.word_frequency_trend(spark.read.schema("word string, year string, occurrences long").parquet(out))
+
+
+def _recent_lines(spark: SparkSession, corpus_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The unigram and bigram lines of the folder's second, recent corpus."""
+    return tuple(L.read_line_table(spark, table_path(corpus_dir, f"recent_{name}")) for name in L.LINE_TABLES.values())
+
+
+def corpus_keywords_by_decade(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per decade, the 100 words whose frequency differs most between the main and the recent corpus."""
+    stop = P.StopList(spark.read.parquet(table_path(corpus_dir, STOPWORDS_TABLE)))
+    recent = plan.corpus_kept_ngrams(*_recent_lines(spark, corpus_dir), stop)
+    main = plan.corpus_kept_ngrams(*L.read_corpus_lines(spark, corpus_dir), stop)
+    words = A.compare_word_counts(C.count_unigrams(main), C.count_unigrams(recent))
+    out = new_output_dir(spark, "compared-words")
+    words.write.parquet(out)
+    return A.corpus_keywords(spark.read.schema(words.schema).parquet(out))
+
+
+def rank_within_decade_at_scale(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The recent corpus's scored pairs numbered from the strongest; one decade holds over a third of them."""
+    stopwords = spark.read.parquet(table_path(corpus_dir, STOPWORDS_TABLE))
+    kept = plan.corpus_kept_ngrams(*_recent_lines(spark, corpus_dir), stopwords)
+    tables = C.materialized_count_tables(kept, new_output_dir(spark, "counts"))
+    return R.rank_within_decade(S.score_log_likelihood(plan.pair_statistics(tables)), "strongest")
+
+
 # Approximate statistics ----------------------------------------------------
 
 def approx_decade_vocabulary(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -328,7 +386,7 @@ def approx_decade_vocabulary(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def approx_frequent_bigrams(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per decade, the pairs above a 0.1% share of its bigram mass."""
-    return X.approx_frequent_bigrams(C.count_bigrams(_kept(spark, corpus_dir)))
+    return X.approx_frequent_bigrams(_tables(spark, corpus_dir).bigrams)
 
 
 def approx_score_quantiles(spark: SparkSession, corpus_dir: str) -> DataFrame:

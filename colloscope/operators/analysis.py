@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from colloscope.functions.decades import is_regular_decade, next_decade, previous_decade
 from colloscope.operators.counts import CountTables
-from colloscope.operators.joins import attach_left_counts, attach_right_counts_and_totals
+from colloscope.operators.joins import (
+    PAIR_STATS_COLUMNS,
+    attach_decade_totals,
+    attach_left_counts,
+    attach_right_counts_and_totals,
+    broadcast_if_small,
+    join_right_count,
+)
 from colloscope.operators.ranking import rank_within_decade
 from colloscope.operators.scoring import score_log_likelihood
 
-# A set of reported pairs up to this size is broadcast to the pair scan.
-MAX_BROADCAST_PAIRS = 1_000_000
-
-
 def top_unigrams_per_decade(unigrams: DataFrame, k: int = 100) -> DataFrame:
     """Each decade's k most frequent kept words, ties by word."""
     window = Window.partitionBy("decade").orderBy(F.col("occurrences").desc(), "word")
@@ -32,8 +35,11 @@ def top_partners_of_word(tables: CountTables, word: str, k: int = 100) -> DataFr
     own = tables.bigrams.where(F.col("w1") == F.lit(word))
     words = own.select(F.col("w2").alias("word")).union(own.select(F.col("w1").alias("word"))).distinct()
     unigrams = tables.unigrams.join(words, "word", "left_semi")
-    left = attach_left_counts(own, unigrams)
-    stats = attach_right_counts_and_totals(left, unigrams, tables.totals, tables.totals_rows)
+    # The word's own counts, one row per decade, go to every task: joined by key, a
+    # frequent word's pairs would meet in one task per decade.
+    counts = broadcast_if_small(unigrams.where(F.col("word") == F.lit(word)).select("decade", F.col("occurrences").alias("c1")))
+    left = own.join(counts, "decade", "left").withColumn("c1", F.coalesce("c1", F.lit(0).cast("long")))
+    stats = attach_decade_totals(join_right_count(left, unigrams), tables.totals, tables.totals_rows).select(*PAIR_STATS_COLUMNS)
     ranked = rank_within_decade(score_log_likelihood(stats), "strongest", k, ties=("w2",))
     return ranked.select("decade", "w2", "c12", "log_lambda", "rank")
 
@@ -45,7 +51,7 @@ def most_frequent_left_word(bigrams: DataFrame) -> str | None:
     return None if row is None else row.w1
 
 
-def pair_score_trend(tables: CountTables, ranked_top: DataFrame, pairs_rows: int | None = None) -> DataFrame:
+def pair_score_trend(tables: CountTables, ranked_top: DataFrame) -> DataFrame:
     """Every reported pair followed over all decades where it has a bigram count.
 
     ranked_top holds each decade's top rows with w1, w2, decade and rank.
@@ -56,8 +62,7 @@ def pair_score_trend(tables: CountTables, ranked_top: DataFrame, pairs_rows: int
     """
     pairs = ranked_top.select("w1", "w2").distinct()
     words = pairs.select(F.col("w1").alias("word")).union(pairs.select(F.col("w2").alias("word"))).distinct()
-    if pairs_rows is not None and pairs_rows <= MAX_BROADCAST_PAIRS:
-        pairs, words = F.broadcast(pairs), F.broadcast(words)
+    pairs, words = broadcast_if_small(pairs), broadcast_if_small(words)
     followed = CountTables(
         unigrams=tables.unigrams.join(words, "word", "left_semi"),
         bigrams=tables.bigrams.join(pairs, ["w1", "w2"], "left_semi"),
@@ -133,3 +138,90 @@ def report_mode_overlap(default_report: DataFrame, written_report: DataFrame) ->
         F.count("in_written").cast("long").alias("written_rows"),
         F.count_if(F.col("in_default").isNotNull() & F.col("in_written").isNotNull()).cast("long").alias("shared_rows"),
     )
+
+
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Bigrams that stand in only one of two reports: 'entered' the later one or 'left' the earlier.
+
+    Score and rank come from the report that has the bigram.
+    """
+    key = ["decade", "bigram"]
+    columns = [*key, "change", "log_lambda", "rank"]
+    entered = after.join(before, key, "left_anti").withColumn("change", F.lit("entered"))
+    left = before.join(after, key, "left_anti").withColumn("change", F.lit("left"))
+    return entered.select(*columns).unionByName(left.select(*columns))
+
+
+def compare_word_counts(main: DataFrame, recent: DataFrame) -> DataFrame:
+    """Both corpora's unigram counts side by side: word, decade, main_occurrences, recent_occurrences."""
+    zero = F.lit(0).cast("long")
+    sides = (main.select("word", "decade", F.col("occurrences").alias("main_occurrences"), zero.alias("recent_occurrences"))
+             .unionByName(recent.select("word", "decade", zero.alias("main_occurrences"),
+                                        F.col("occurrences").alias("recent_occurrences"))))
+    return sides.groupBy("word", "decade").agg(
+        F.sum("main_occurrences").alias("main_occurrences"), F.sum("recent_occurrences").alias("recent_occurrences"))
+
+
+def corpus_keywords(words: DataFrame, k: int = 100) -> DataFrame:
+    """Per decade, the k words whose frequency differs most between two corpora.
+
+    Takes the rows of compare_word_counts.  The score is the log-likelihood ratio of a word
+    against the corpus it stands in; 0 means equally frequent.  Only decades in which both
+    corpora have words take part.  more_in names the corpus where the word is more frequent.
+    """
+    a, b, n1, n2 = (F.col(c) for c in ("main_occurrences", "recent_occurrences", "n1", "n2"))
+    totals = words.groupBy("decade").agg(F.sum(a).alias("n1"), F.sum(b).alias("n2")).where((n1 > 0) & (n2 > 0))
+    counted = words.join(broadcast_if_small(totals), "decade").select(
+        "*", a.alias("c12"), n1.alias("c1"), (a + b).alias("c2"), (n1 + n2).alias("n"))
+    ranked = rank_within_decade(score_log_likelihood(counted), "strongest", k, ties=("word",))
+    # Products of two counts can exceed 64 bits.
+    main_share, recent_share = (x.cast("decimal(19,0)") * y.cast("decimal(19,0)") for x, y in ((a, n2), (b, n1)))
+    more_in = F.when(main_share > recent_share, F.lit("main")).when(main_share < recent_share, F.lit("recent"))
+    return ranked.select("decade", "word", a, b, more_in.alias("more_in"), "log_lambda", "rank")
+
+
+def word_partner_drift(pair_stats: DataFrame) -> DataFrame:
+    """How alike each word's right-hand partners are in a decade and in the one before.
+
+    Partners are the words seen after it more often than chance, weighted by the logarithm
+    of how much more often; similarity is the cosine of the two decades' weights.  Words
+    with partners in both decades get a row.
+    """
+    c12, c1, c2, n = (F.col(c) for c in ("c12", "c1", "c2", "n"))
+    exact = lambda x, y: x.cast("decimal(19,0)") * y.cast("decimal(19,0)")
+    partners = pair_stats.where(is_regular_decade(F.col("decade")) & (c1 > 0) & (c2 > 0) & (n > 0)
+                                & (exact(c12, n) > exact(c1, c2)))
+    weight = F.log(c12.cast("double") * n / (c1.cast("double") * c2))
+    # Each partner counts in its own decade and as a previous one in the next.
+    none = F.lit(None).cast("double")
+    placed = partners.select("w1", "w2", "decade", weight.alias("weight")).select(
+        F.col("w1").alias("word"), "w2", F.inline(F.array(
+            F.struct("decade", F.col("weight").alias("now"), none.alias("before")),
+            F.struct(next_decade(F.col("decade")).alias("decade"), none.alias("now"), F.col("weight").alias("before")))))
+    merged = placed.groupBy("word", "decade", "w2").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    now, before = F.col("now"), F.col("before")
+    sums = merged.groupBy("word", "decade").agg(
+        F.count(now).alias("partners"), F.count(before).alias("previous_partners"), F.count(now * before).alias("shared_partners"),
+        F.coalesce(F.sum(now * before), F.lit(0.0)).alias("dot"), F.sqrt(F.sum(now * now) * F.sum(before * before)).alias("norms"))
+    return sums.where("partners > 0 and previous_partners > 0").select(
+        "word", "decade", "partners", "previous_partners", "shared_partners",
+        F.least(F.lit(1.0), F.col("dot") / F.col("norms")).alias("similarity"))
+
+
+def word_frequency_trend(words: DataFrame, around: int = 3) -> DataFrame:
+    """Each word's share of a year's text, and its mean over the years up to `around` away.
+
+    Takes occurrences summed by word and year.  Only four-digit years with a positive total
+    take part; a year of the corpus without the word counts as 0 in the mean.
+    """
+    words = words.where(F.col("year").rlike("^[0-9]{4}$"))
+    year = F.col("year").cast("int")
+    # Four digits allow 10,000 years at most, so these tables are always small.
+    totals = words.groupBy("year").agg(F.sum("occurrences").alias("total")).where("total > 0")
+    other = totals.select(year.alias("other"))
+    near = totals.select("year", "total", F.explode(F.sequence(year - around, year + around)).alias("other")).join(
+        F.broadcast(other), "other").groupBy("year", "total").agg(F.count("*").alias("years"))
+    shares = words.join(F.broadcast(near), "year").withColumn("share", F.col("occurrences") / F.col("total"))
+    window = Window.partitionBy("word").orderBy(year).rangeBetween(-around, around)
+    return shares.select("word", "year", "occurrences", "share",
+                         (F.sum("share").over(window) / F.col("years")).alias("smoothed_share"))

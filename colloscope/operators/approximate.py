@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colloscope.operators.joins import broadcast_if_small
+
 QUANTILES = (0.01, 0.1, 0.5, 0.9, 0.99)
 
 
@@ -27,12 +29,11 @@ def approx_frequent_bigrams(bigrams: DataFrame, share: float = 0.001) -> DataFra
 
     Counts come from the partially aggregated bigram table, so a reported
     estimate is the pair's count and every pair at or above the share is
-    reported.  The decade masses are one row per decade; adaptive execution
-    broadcasts them from their measured size, or splits a hot decade's
-    partition if they are not small.
+    reported.  The decade masses, one row per decade, are measured and broadcast,
+    so that no decade's pairs meet in one task.  The bigram table is read twice.
     """
     mass = bigrams.groupBy("decade").agg(F.sum("c12").alias("mass"))
-    joined = bigrams.join(mass, "decade")
+    joined = bigrams.join(broadcast_if_small(mass), "decade")
     return joined.where(F.col("c12") >= F.lit(share) * F.col("mass")).select(
         "decade", "w1", "w2", F.col("c12").alias("estimate"))
 

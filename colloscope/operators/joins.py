@@ -12,12 +12,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A decade total table with at most this many rows is broadcast explicitly.
-MAX_BROADCAST_TOTALS = 200_000
+# A decade total table with at most this many rows is broadcast explicitly: a
+# label may be as long as a line's longest token, so few rows can take much memory.
+MAX_BROADCAST_TOTALS = 5_000
+
+# A table that takes at most this many bytes as text is broadcast explicitly.
+MAX_BROADCAST_BYTES = 32 << 20
 
 PAIR_STATS_COLUMNS = ["w1", "w2", "decade", "c12", "c1", "c2", "n"]
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """The table with a broadcast hint if its measured size allows it.
+
+    Measuring runs the table's plan once, so it should be cheap to compute.  Without
+    the hint adaptive execution picks the join.
+    """
+    size = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= MAX_BROADCAST_BYTES else df
+
+
 def attach_left_counts(bigrams: DataFrame, unigrams: DataFrame) -> DataFrame:
     """(w1, w2, decade, c12, c1): c1 is w1's count in the decade, 0 if none."""
     left = unigrams.select(F.col("word").alias("w1"), "decade", F.col("occurrences").alias("c1"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colloscope.functions.decades import decade_of
-from colloscope.functions.tokens import parse_count, with_tokens
+from colloscope.functions.tokens import parse_count, try_parse_count, with_tokens
 from colloscope.sources.stopwords import union_stopwords
 
 UNIGRAM_TOKENS = 5
@@ -48,31 +48,33 @@ def split_ngrams(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def parse_ngram_lines(lines: DataFrame) -> DataFrame:
     """Lines as (line_id, arity, w1, w2, year, occurrences); no stop words removed.
 
-    Only the occurrence count is parsed; pages and books are not read.
+    Only the occurrence count is parsed; pages and books are not read.  A count
+    that is not a 64-bit integer gives NULL, as its line may be a stop word's.
     """
     split = split_ngrams(lines)
     return split.select(
         "line_id", "arity", "w1", "w2", "year",
-        parse_count(F.col("occurrences_text")).alias("occurrences"),
+        try_parse_count(F.col("occurrences_text")).alias("occurrences"),
     )
 
 
-def read_typed_ngram_records(lines: DataFrame) -> DataFrame:
-    """Lines as typed records keeping all three counts.
+def read_typed_ngram_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The kept columns and each line as a typed record with all three counts.
 
-    gram is the word, or the two words joined by TAB; year is text;
-    occurrences, pages and books are parsed and a malformed one fails.
+    gram is the word, or the two words joined by TAB; year is text.  Of
+    occurrences, pages and books, one that is not a 64-bit integer is NULL.
     """
     t = F.col("t")
     n = F.size(t)
     is_uni = n == UNIGRAM_TOKENS
-    tokenised = with_tokens(lines).where(n.isin(UNIGRAM_TOKENS, BIGRAM_TOKENS))
+    tokenised = with_tokens(lines, *keep).where(n.isin(UNIGRAM_TOKENS, BIGRAM_TOKENS))
     return tokenised.select(
+        *keep,
         F.when(is_uni, F.get(t, 0)).otherwise(F.concat_ws("\t", F.get(t, 0), F.get(t, 1))).alias("gram"),
         F.when(is_uni, F.get(t, 1)).otherwise(F.get(t, 2)).alias("year"),
-        parse_count(F.get(t, n - 3), "occurrences").alias("occurrences"),
-        parse_count(F.get(t, n - 2), "pages").alias("pages"),
-        parse_count(F.get(t, n - 1), "books").alias("books"),
+        try_parse_count(F.get(t, n - 3)).alias("occurrences"),
+        try_parse_count(F.get(t, n - 2)).alias("pages"),
+        try_parse_count(F.get(t, n - 1)).alias("books"),
     )
 
 

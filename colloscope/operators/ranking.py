@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colloscope.functions.scores import score_text
+from colloscope.operators.joins import broadcast_if_small
 from colloscope.session import shared_root
 
 ORDERS = ("strongest", "largest", "text")
@@ -46,10 +47,6 @@ def rank_within_decade(scored: DataFrame, order: str = "strongest", k: int | Non
     return ranked.withColumn("rank", F.col("rank").cast("long"))
 
 
-# A table of per-partition offsets up to this many rows is broadcast.
-MAX_BROADCAST_OFFSETS = 1_000_000
-
-
 def rank_all_within(scored: DataFrame, order: str = "strongest", score: str = "log_lambda",
                     ties: tuple[str, ...] = ("w1", "w2"), partition: tuple[str, ...] = ("decade",)) -> DataFrame:
     """Rank every row within its group without putting a group in one task.
@@ -72,9 +69,7 @@ def rank_all_within(scored: DataFrame, order: str = "strongest", score: str = "l
     starts = placed.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = starts.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
-    if offsets.count() <= MAX_BROADCAST_OFFSETS:
-        offsets = F.broadcast(offsets)
-    ranked = placed.join(offsets, ["_part", *groups])
+    ranked = placed.join(broadcast_if_small(offsets), ["_part", *groups])
     rank = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long")
     return ranked.select(*scored.columns, rank.alias("rank"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from colloscope.operators.counts import CountTables, count_tables, materialized_count_tables
 from colloscope.operators.joins import attach_left_counts, attach_right_counts_and_totals
 from colloscope.operators.parsing import StopList, as_stop_list, kept_ngrams
-from colloscope.operators.quality import classify_lines, clean_kept_ngrams, quarantine_malformed_lines
+from colloscope.operators.quality import classify_lines, clean_kept_ngrams
 from colloscope.operators.ranking import rank_within_decade, report_rows
 from colloscope.operators.scoring import score_log_likelihood
 from colloscope.session import new_output_dir
@@ -107,14 +107,18 @@ def approx_top_collocations(unigram_lines: DataFrame, bigram_lines: DataFrame, s
     return top_collocations_from_counts(frequent, k)
 
 
-def quarantine_and_count(lines: DataFrame, stopwords: DataFrame | StopList, out: str) -> CountTables:
-    """Write malformed lines to out/quarantine and the counts of the rest to out/counts.
+def quarantine_and_count(lines: DataFrame, stopwords: DataFrame | StopList, out: str) -> tuple[DataFrame, CountTables]:
+    """Set malformed lines aside and count the rest; returns the lines set aside and the counts.
 
-    Input: corpus, line_id, value.  Each job classifies lines in the same
-    narrow pass that tokenises them, so setting lines aside costs no join;
-    the counting never fails on a quarantined line.
+    Input: corpus, line_id, value.  Lines are tokenised and classified once and written to
+    out/lines, malformed ones in a folder of their own; the counts of the others come from
+    there and go to out/counts.  Counting never fails on a quarantined line.
     """
-    stop = as_stop_list(stopwords)
     root = out.rstrip("/")
-    quarantine_malformed_lines(lines, stop).write.mode("errorifexists").parquet(f"{root}/quarantine")
-    return materialized_count_tables(clean_kept_ngrams(classify_lines(lines, stop)), f"{root}/counts")
+    set_aside = F.col("reason").isNotNull()
+    classified = (classify_lines(lines, as_stop_list(stopwords)).where(set_aside | ~F.col("is_stop"))
+                  .withColumn("value", F.when(set_aside, F.col("value"))).withColumn("set_aside", set_aside))
+    classified.write.mode("errorifexists").partitionBy("set_aside").parquet(f"{root}/lines")
+    written = lines.sparkSession.read.schema(classified.schema).parquet(f"{root}/lines")
+    quarantined = written.where("set_aside").select("corpus", "line_id", "value", "reason")
+    return quarantined, materialized_count_tables(clean_kept_ngrams(written.where("not set_aside")), f"{root}/counts")

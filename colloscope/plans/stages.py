@@ -7,11 +7,12 @@ wrote, so a failed run can resume from the stages already written, and the
 written tables cut the lineage: a lost executor never recomputes earlier
 stages.
 
-Every stage write goes to a new attempt folder, <root>/<stage>/<attempt>.
-An attempt is complete once Spark's commit has written its _SUCCESS
-marker.  Resuming reuses the newest complete attempt of each stage and
-writes a new attempt for the first incomplete stage and all after it; a
-partial attempt is left in place and never read.
+Every stage write goes to a new attempt folder, <root>/<stage>/<attempt>,
+whose name begins with its run.  An attempt is complete once Spark's commit
+has written its _SUCCESS marker.  Resuming continues the newest run: it
+reuses that run's newest complete attempt of each stage, never an older
+run's, and writes a new attempt for the first incomplete stage and all
+after it.  A partial attempt is left in place and never read.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ COUNTS = "counts"
 PAIRS_LEFT = "pairs_left"
 PAIR_STATS = "pair_stats"
 REPORT = "report"
+RUNS = "runs"
 STAGE_ORDER = (COUNTS, PAIRS_LEFT, PAIR_STATS, REPORT)
 
 # Sub-folders of the counts stage, one per count table.
@@ -99,18 +101,27 @@ def totals_row_count(tables: CountTables) -> int:
 
 
 class StageRun:
-    """The stage folders of one chained run under a root folder."""
+    """The stage folders of one chained run under a root folder: the newest run, or a new one."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        known = [d.rsplit("/", 1)[1].split("-")[0] for stage in (RUNS, *STAGE_ORDER) for d in list_dirs(spark, f"{self.root}/{stage}")]
+        if known and not new:
+            self.run = max(known)
+        else:
+            self.run = f"{int(time.time() * 1000):013d}.{uuid.uuid4().hex[:8]}"
+            # The run exists from here on, even if it stops before it has written anything.
+            fs, path = hadoop_fs(spark, f"{self.root}/{RUNS}/{self.run}")
+            fs.mkdirs(path)
 
     def complete_attempt(self, stage: str) -> str | None:
-        done = [d for d in list_dirs(self.spark, f"{self.root}/{stage}") if path_exists(self.spark, f"{d}/_SUCCESS")]
+        own = [d for d in list_dirs(self.spark, f"{self.root}/{stage}") if f"/{self.run}-" in d]
+        done = [d for d in own if path_exists(self.spark, f"{d}/_SUCCESS")]
         return done[-1] if done else None
 
     def new_attempt(self, stage: str) -> str:
-        return f"{self.root}/{stage}/attempt-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.root}/{stage}/{self.run}-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
 def run_stages(spark: SparkSession, unigram_lines: DataFrame, bigram_lines: DataFrame,
@@ -121,7 +132,7 @@ def run_stages(spark: SparkSession, unigram_lines: DataFrame, bigram_lines: Data
     stages are reused until the first incomplete one; it and every later
     stage are written again.
     """
-    run = StageRun(spark, root)
+    run = StageRun(spark, root, new=not resume)
     redo = not resume
     paths = {}
     for stage in STAGE_ORDER:

@@ -301,3 +301,74 @@ def deduplicated(sql: str) -> str:
 
 
 TOP_COLLOCATIONS_DEDUPLICATED_SQL = deduplicated(TOP_COLLOCATIONS_SQL)
+
+_SPLIT_ALL = "WITH " + _LINES + ", typed AS (SELECT line_id, t, len(t) AS size FROM tok WHERE len(t) IN (5, 6))"
+
+
+def _integer(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END"
+
+
+PARSE_NGRAM_LINES_SQL = "WITH " + _LINES + f"""
+SELECT line_id, CAST(arity AS INTEGER) AS arity, w1, w2, year, {_integer('occ_text')} AS occurrences FROM split"""
+READ_TYPED_NGRAM_RECORDS_SQL = _SPLIT_ALL + f"""
+SELECT CASE WHEN size = 5 THEN t[1] ELSE t[1] || chr(9) || t[2] END AS gram, t[size - 3] AS year,
+       {_integer('t[size - 2]')} AS occurrences, {_integer('t[size - 1]')} AS pages, {_integer('t[size]')} AS books
+FROM typed"""
+
+_RECENT = [("unigram_lines", "recent_unigram_lines"), ("bigram_lines", "recent_bigram_lines")]
+
+
+def over_recent(sql: str) -> str:
+    """The same query over the recent corpus."""
+    for table, recent in _RECENT:
+        sql = sql.replace(f"FROM {table}", f"FROM {recent}")
+    return sql
+
+
+RANK_RECENT_WITHIN_DECADE_SQL = over_recent(RANK_WITHIN_DECADE_SQL)
+
+CORPUS_KEYWORDS_SQL = f"""
+WITH main AS ({COUNT_UNIGRAMS_SQL}), recent AS ({over_recent(COUNT_UNIGRAMS_SQL)}),
+words AS (SELECT coalesce(m.word, r.word) AS word, coalesce(m.decade, r.decade) AS decade,
+                 coalesce(m.occurrences, 0) AS a, coalesce(r.occurrences, 0) AS b
+          FROM main m FULL JOIN recent r ON m.word = r.word AND m.decade = r.decade),
+totals AS (SELECT decade, CAST(sum(a) AS BIGINT) AS n1, CAST(sum(b) AS BIGINT) AS n2 FROM words GROUP BY decade),
+stats AS (SELECT word, decade, a, b, n1, n2, a AS c12, n1 AS c1, a + b AS c2, n1 + n2 AS n
+          FROM words JOIN totals USING (decade) WHERE n1 > 0 AND n2 > 0),
+scored AS (SELECT *, {_SCORE} AS log_lambda FROM stats),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY decade ORDER BY log_lambda, word) AS rank
+           FROM scored WHERE log_lambda IS NOT NULL)
+SELECT decade, word, a AS main_occurrences, b AS recent_occurrences, log_lambda, rank,
+       CASE WHEN CAST(a AS HUGEINT) * n2 > CAST(b AS HUGEINT) * n1 THEN 'main'
+            WHEN CAST(a AS HUGEINT) * n2 < CAST(b AS HUGEINT) * n1 THEN 'recent' END AS more_in
+FROM ranked WHERE rank <= 100"""
+
+WORD_PARTNER_DRIFT_SQL = "WITH " + _STATS + """,
+partners AS (
+    SELECT w1 AS word, w2, CAST(left(decade, 4) AS INTEGER) AS start, decade,
+           ln(CAST(c12 AS DOUBLE) * n / (CAST(c1 AS DOUBLE) * c2)) AS weight
+    FROM stats
+    WHERE regexp_full_match(decade, '[0-9]{3}0-[0-9]{3}9') AND left(decade, 3) = substring(decade, 6, 3)
+      AND c1 > 0 AND c2 > 0 AND n > 0 AND CAST(c12 AS HUGEINT) * n > CAST(c1 AS HUGEINT) * c2),
+sizes AS (SELECT word, decade, start, count(*) AS partners, sqrt(sum(weight * weight)) AS norm
+          FROM partners GROUP BY word, decade, start),
+shared AS (SELECT a.word, a.start, count(*) AS shared, sum(a.weight * b.weight) AS dot
+           FROM partners a JOIN partners b ON a.word = b.word AND a.w2 = b.w2 AND a.start = b.start + 10
+           GROUP BY a.word, a.start)
+SELECT a.word, a.decade, a.partners, b.partners AS previous_partners, coalesce(s.shared, 0) AS shared_partners,
+       coalesce(s.dot / (a.norm * b.norm), 0.0) AS similarity
+FROM sizes a JOIN sizes b ON a.word = b.word AND a.start = b.start + 10
+LEFT JOIN shared s ON s.word = a.word AND s.start = a.start"""
+
+WORD_FREQUENCY_TREND_SQL = "WITH " + _KEPT + """,
+yearly AS (SELECT w1 AS word, year, CAST(sum(occurrences) AS BIGINT) AS occurrences
+           FROM kept WHERE arity = 1 AND regexp_full_match(year, '[0-9]{4}') GROUP BY w1, year),
+totals AS (SELECT year, sum(occurrences) AS total FROM yearly GROUP BY year HAVING sum(occurrences) > 0),
+shares AS (SELECT word, year, occurrences, CAST(occurrences AS DOUBLE) / total AS share FROM yearly JOIN totals USING (year)),
+near AS (SELECT a.year, count(*) AS years FROM totals a JOIN totals b
+         ON abs(CAST(a.year AS INTEGER) - CAST(b.year AS INTEGER)) <= 3 GROUP BY a.year)
+SELECT s.word, s.year, s.occurrences, s.share, sum(o.share) / any_value(years) AS smoothed_share
+FROM shares s JOIN near USING (year)
+JOIN shares o ON o.word = s.word AND abs(CAST(o.year AS INTEGER) - CAST(s.year AS INTEGER)) <= 3
+GROUP BY s.word, s.year, s.occurrences, s.share"""

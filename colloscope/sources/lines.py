@@ -128,6 +128,6 @@ def read_ngram_text(spark: SparkSession, path: str) -> DataFrame:
     Lines follow the same token rule as the counting job: five tokens make a
     unigram and six a bigram (gram = the two words joined by TAB), an
     indented or ragged line reads like any other, and other lines are
-    dropped.  A malformed count fails the scan.
+    dropped.  A malformed count is NULL.
     """
     return read_typed_ngram_records(spark.read.option("lineSep", "\n").text(path))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colloscope.session import path_exists
+
 
 def read_stopwords(stopwords: DataFrame) -> DataFrame:
     """Each list as a set: one row per distinct (list, word), entries untouched."""
@@ -16,9 +18,14 @@ def read_stopwords(stopwords: DataFrame) -> DataFrame:
 
 
 def read_stopword_file(spark: SparkSession, path: str, list_name: str) -> DataFrame:
-    """Load a plain text stop list, one untrimmed entry per line, as (list, word)."""
+    """Load a plain text stop list, one untrimmed entry per line, as (list, word).
+
+    Lines end at LF, CR or CR LF.  A list that does not exist is empty.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "list string, word string")
     return (
-        spark.read.option("lineSep", "\n").text(path)
+        spark.read.text(path)
         .select(F.lit(list_name).alias("list"), F.col("value").alias("word"))
         .distinct()
     )

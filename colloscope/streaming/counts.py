@@ -150,20 +150,22 @@ class _BatchWriter:
         if len(_live_counts(spark, self.root)) > self.max_live_deltas:
             compact_counts(spark, self.root)
         if self.report:
-            write_report(self._refreshed_report(spark, delta_path), _attempt(f"{self.root}/{REPORTS}", batch_id))
+            write_report(self._refreshed_report(spark, batch_id), _attempt(f"{self.root}/{REPORTS}", batch_id))
 
-    def _refreshed_report(self, spark: SparkSession, delta_path: str) -> DataFrame:
-        """The report after this batch: decades the batch touched are re-ranked, the rest carried over.
+    def _refreshed_report(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The report after this batch: decades counted since the last report are re-ranked, the rest carried over.
 
         A pair's statistics depend only on its own decade's counts, so a
-        decade without new counts keeps exactly its previous rows.
+        decade without new counts keeps exactly its previous rows.  Batches
+        may have run without a report in between; theirs count as new.
         """
         counts = current_counts(spark, self.root)
-        previous = _complete_attempts(spark, f"{self.root}/{REPORTS}")
+        previous = [r for r in _complete_attempts(spark, f"{self.root}/{REPORTS}") if _batch_number(r) < batch_id]
         if not previous:
             tables = split_count_table(counts)
             return top_collocations_from_counts(tables, self.k, totals_rows=tables.totals.count())
-        touched = spark.read.parquet(delta_path).select("decade").distinct()
+        new = [d for d in _complete_attempts(spark, f"{self.root}/{DELTAS}") if _batch_number(d) > _batch_number(previous[-1])]
+        touched = spark.read.parquet(*new).select("decade").distinct()
         tables = split_count_table(counts.join(touched, "decade", "left_semi"))
         fresh = top_collocations_from_counts(tables, self.k, totals_rows=tables.totals.count())
         carried = read_report(spark, previous[-1]).join(touched, "decade", "left_anti")

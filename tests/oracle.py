@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ("unigram_lines", "bigram_lines", "stopwords", "documents")
+TABLES = ("unigram_lines", "bigram_lines", "recent_unigram_lines", "recent_bigram_lines", "stopwords", "documents")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -51,6 +51,12 @@ CASES = {
     "new_top_collocations": sql.NEW_TOP_COLLOCATIONS_SQL,
     "decade_summary": sql.DECADE_SUMMARY_SQL,
     "dropped_top_collocations": sql.DROPPED_TOP_COLLOCATIONS_SQL,
+    "parse_ngram_lines": sql.PARSE_NGRAM_LINES_SQL,
+    "read_typed_ngram_records": sql.READ_TYPED_NGRAM_RECORDS_SQL,
+    "word_partner_drift": sql.WORD_PARTNER_DRIFT_SQL,
+    "word_frequency_trend": sql.WORD_FREQUENCY_TREND_SQL,
+    "corpus_keywords_by_decade": sql.CORPUS_KEYWORDS_SQL,
+    "rank_within_decade_at_scale": sql.RANK_RECENT_WITHIN_DECADE_SQL,
 }
 
 

@@ -122,8 +122,8 @@ def test_quarantine_sets_aside_and_counts_the_rest(spark, scratch):
 
     uni = lines_df(spark, ["alpha 1987 x 1 1", "alpha 1987 3 1 1", "the 1987 y 1 1", "a b 1987 1 1 1", "   "])
     bi = lines_df(spark, ["alpha beta 1987 2 1 1", "beta 1987 4 1 1", "x y z 1987 1 1 1"], 100)
-    tables = quarantine_and_count(tag_corpus(uni, bi), stop_df(spark, ["the"]), os.path.join(scratch, "q"))
-    side = sorted((r.corpus, r.line_id, r.reason) for r in spark.read.parquet(os.path.join(scratch, "q", "quarantine")).collect())
+    quarantined, tables = quarantine_and_count(tag_corpus(uni, bi), stop_df(spark, ["the"]), os.path.join(scratch, "q"))
+    side = sorted((r.corpus, r.line_id, r.reason) for r in quarantined.collect())
     assert side == [("1gram", 0, "bad_count"), ("1gram", 3, "misplaced"), ("1gram", 4, "blank"),
                     ("2gram", 101, "misplaced"), ("2gram", 102, "token_count")]
     assert sorted((r.word, r.occurrences) for r in tables.unigrams.collect()) == [("alpha", 3)]

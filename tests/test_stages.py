@@ -4,7 +4,9 @@ import glob
 import os
 import shutil
 
-from colloscope.plans.stages import STAGE_ORDER, StageRun, read_report, run_stages
+from colloscope.operators.counts import count_ngrams_by_decade
+from colloscope.plans.collocations import corpus_kept_ngrams
+from colloscope.plans.stages import STAGE_ORDER, StageRun, read_report, run_stages, write_count_tables
 from colloscope.sources.stage import read_stage_table, read_text_lines, write_report, write_stage_table
 from tests.conftest import lines_df, stop_df
 
@@ -112,3 +114,41 @@ def test_sequencefile_values_read_back_byte_for_byte(spark, scratch):
     spark.sparkContext.parallelize(records, 3).saveAsSequenceFile(path)
     got = sorted(r.value for r in read_ngram_sequencefile(spark, path).collect())
     assert got == sorted(values + [values[0]])
+
+
+def test_resume_continues_the_newest_run_only(spark, scratch):
+    root = os.path.join(scratch, "run")
+    run_stages(spark, *_inputs(spark), root)
+    # A second run over other lines stops after counting.
+    other = lines_df(spark, UNIGRAMS), lines_df(spark, ["c b 1987 5 1 1"], 100), stop_df(spark, ["the"])
+    second = StageRun(spark, root, new=True)
+    write_count_tables(count_ngrams_by_decade(corpus_kept_ngrams(*other)), second.new_attempt("counts"))
+    assert [r.bigram for r in run_stages(spark, *other, root, resume=True).collect()] == ["c b"]
+    # A third stops before it has written anything.
+    StageRun(spark, root, new=True)
+    assert len(run_stages(spark, *_inputs(spark), root, resume=True).collect()) == len(BIGRAMS)
+
+
+def test_report_from_record_files_and_text_stop_lists(spark, scratch):
+    from colloscope.__main__ import main
+    from colloscope.plans.collocations import top_collocations
+
+    paths = []
+    for name, values in (("unigrams", UNIGRAMS + ["the 1987 x 1 1"]), ("bigrams", BIGRAMS)):
+        paths.append(os.path.join(scratch, name))
+        spark.sparkContext.parallelize([(2**34 + i, v) for i, v in enumerate(values)], 2).saveAsSequenceFile(paths[-1])
+    stop_list = os.path.join(scratch, "stop.txt")
+    with open(stop_list, "wb") as f:
+        f.write(b"the\r\nc\rb \n")
+    out = os.path.join(scratch, "report")
+    main(["records", *paths, out, "--stop-list", stop_list, "--stop-list", os.path.join(scratch, "missing.txt")])
+    expected = top_collocations(lines_df(spark, UNIGRAMS), lines_df(spark, BIGRAMS, 100), stop_df(spark, ["the", "c", "b "]))
+    assert sorted(tuple(r) for r in read_report(spark, out).collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_lines_parse_to_ngrams_with_null_for_a_bad_count(spark):
+    from colloscope.operators.parsing import parse_ngram_lines
+
+    lines = lines_df(spark, ["a\t1987\t10\t2\t1", " a b 1987 +6 x 1 ", "the 1987 1,204 1 1", "a 1987 9223372036854775808 1 1", "a 1987", ""])
+    assert [tuple(r) for r in parse_ngram_lines(lines).orderBy("line_id").collect()] == [
+        (0, 1, "a", None, "1987", 10), (1, 2, "a", "b", "1987", 6), (2, 1, "the", None, "1987", None), (3, 1, "a", None, "1987", None)]

@@ -1,13 +1,22 @@
 import os
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from colloscope.operators.counts import count_ngrams_by_decade
 from colloscope.operators.quality import quarantine_malformed_lines
 from colloscope.plans.collocations import corpus_kept_ngrams
 from colloscope.sources.lines import tag_corpus
-from colloscope.streaming.counts import compact_counts, current_counts, quarantined_lines, start_count_stream
+from colloscope.streaming import counts as streaming_counts
+from colloscope.streaming.counts import (
+    compact_counts,
+    current_counts,
+    current_report,
+    quarantined_lines,
+    start_count_stream,
+)
 from tests.conftest import stop_df
 
 SCHEMA = "line_id long, shard string, value string, ingested_at timestamp"
@@ -70,3 +79,42 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
     start_count_stream(spark, f"{src_u}/*", f"{good_b}/*", stop, root, max_files_per_trigger=1,
                        quarantine=True).awaitTermination()
     assert sorted(tuple(r) for r in current_counts(spark, root).collect()) == once
+
+
+GOOD_BI_BATCHES = [[(101, "s", "a b 1987 6 1 1")], [(102, "s", "c d 1991 2 1 1")], [(103, "s", "b c 1987 2 1 1")]]
+WORDS = [[(i, "s", f"{word} {year} 20 1 1") for i, (word, year) in enumerate((w, y) for w in "abcd" for y in (1987, 1991))]]
+
+
+def test_report_covers_batches_that_ran_without_one(spark, scratch):
+    src_u, src_b, root = (os.path.join(scratch, name) for name in ("u", "b", "stream"))
+    _write_batches(spark, src_u, WORDS)
+    for n, report in ((1, True), (2, False), (3, True)):
+        path = os.path.join(scratch, f"part-{n}")
+        _write_batches(spark, path, [GOOD_BI_BATCHES[n - 1]])
+        os.makedirs(src_b, exist_ok=True)
+        os.rename(os.path.join(path, "arrival-000"), os.path.join(src_b, f"arrival-{n:03d}"))
+        start_count_stream(spark, f"{src_u}/*", f"{src_b}/*", stop_df(spark, ["the"]), root, report=report).awaitTermination()
+    assert sorted(r.bigram for r in current_report(spark, root).collect()) == ["a b", "b c", "c d"]
+
+
+def test_stream_stopped_inside_a_batch_counts_it_once(spark, scratch, monkeypatch):
+    src_u, src_b, root = (os.path.join(scratch, name) for name in ("u", "b", "stream"))
+    _write_batches(spark, src_u, WORDS)
+    _write_batches(spark, src_b, GOOD_BI_BATCHES)
+
+    def run():
+        start_count_stream(spark, f"{src_u}/*", f"{src_b}/*", stop_df(spark, ["the"]), root, report=True,
+                           max_files_per_trigger=1).awaitTermination()
+
+    def stop(*args):
+        raise RuntimeError("stopped after the counts were written")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(streaming_counts, "write_report", stop)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    counts = {(r.w1, r.w2, r.decade): r.occurrences for r in current_counts(spark, root).where("kind != 'decade'").collect()}
+    assert counts == {("a", "b", "1980-1989"): 6, ("c", "d", "1990-1999"): 2, ("b", "c", "1980-1989"): 2,
+                      **{(w, None, d): 20 for w in "abcd" for d in ("1980-1989", "1990-1999")}}
+    assert sorted(r.bigram for r in current_report(spark, root).collect()) == ["a b", "b c", "c d"]
