@@ -24,7 +24,7 @@ def with_tokens(df: DataFrame, *keep: str, value: str = "value", name: str = "t"
     """The kept columns plus the line's tokens as one array column, computed once.
 
     Filters on the tokens then reuse the array instead of running the
-    regular expression again for every reference (measured 3x faster).
+    regular expression again for every reference.
     """
     # A one-element explode, as in with_column_once, keeps the array from being inlined.
     return df.select(*keep, F.explode(F.array(tokens(value))).alias(name))
