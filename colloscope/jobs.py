@@ -311,8 +311,11 @@ def pair_score_trend(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every reported pair followed through all decades where it occurs."""
     tables = _tables(spark, corpus_dir)
     scored = S.score_log_likelihood(plan.pair_statistics(tables))
-    top = R.top_k_per_decade(scored, plan.REPORT_SIZE).select("w1", "w2", "decade", "rank").checkpoint()
-    return A.pair_score_trend(tables, top)
+    top = R.top_k_per_decade(scored, plan.REPORT_SIZE).select("w1", "w2", "decade", "rank")
+    # Written, so that the joins with it are planned by its true size.
+    out = new_output_dir(spark, "reported-pairs")
+    top.write.parquet(out)
+    return A.pair_score_trend(tables, spark.read.schema(top.schema).parquet(out))
 
 
 def new_top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
