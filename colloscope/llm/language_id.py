@@ -145,6 +145,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 found.append([{"lang": names[i], "share": min(1.0, share[i])} for i in order])
         return pa.array(found, pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())])))
 
+    # Signs beyond ASCII are part of words, so a text of nothing but such signs is told apart here.
+    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
     first = F.get("languages", F.lit(0))
-    return docs.withColumn("languages", infer("text")).withColumns({
+    return docs.withColumn("languages", infer(lettered)).withColumns({
         "lang_pred": F.coalesce(first["lang"], F.lit(UNDETERMINED)), "score": F.coalesce(first["share"], F.lit(0.0))})
