@@ -25,6 +25,7 @@ def byte_table(separators: bytes, lower: bool = True) -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     if lower:
         table[65:91] += 32
+    table[0] = 255  # a zero byte is part of a word too; UTF-8 never holds 255
     table[list(separators)] = 0
     return table
 
