@@ -18,8 +18,8 @@ NEAR = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
 def line_hash(line: Column, min_chars: int) -> Column:
-    """A hash of a line without surrounding blanks; null for one too short to count."""
-    trimmed = F.trim(line)
+    """A hash of a line without surrounding blanks, tabs and carriage returns; null for one too short to count."""
+    trimmed = F.trim(line, F.lit(" \t\r"))
     return F.when(F.length(trimmed) >= min_chars, F.xxhash64(trimmed))
 
 
@@ -37,7 +37,7 @@ def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10, min_chars: int = 20) -> DataFrame:
     """Every row of `docs` (doc_id, text, and a column that names its site) without boilerplate lines.
 
-    A line is boilerplate if it stands, but for surrounding blanks, in texts of at least
+    A line is boilerplate if it stands, but for surrounding blanks, tabs and carriage returns, in texts of at least
     `min_sites` different sites; lines shorter than `min_chars` always stay.  The other lines
     keep their order and form.  A column removed_lines counts what went; one of that name is
     replaced.  Null texts stay null; rows without a site add to no line's spread but are
