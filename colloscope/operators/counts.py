@@ -29,7 +29,7 @@ class CountTables:
     totals_rows: int | None = None
 
 
-def count_ngrams_by_decade(kept: DataFrame) -> DataFrame:
+def count_ngrams_by_decade(kept: DataFrame, with_lines: bool = False) -> DataFrame:
     """All counts as one table (kind, w1, w2, decade, occurrences).
 
     kind is 'unigram' (w2 NULL), 'bigram' or 'decade' (w1 and w2 NULL, the
@@ -37,15 +37,17 @@ def count_ngrams_by_decade(kept: DataFrame) -> DataFrame:
     a decade row.  One aggregation over grouping sets computes the n-gram
     sums and the decade subtotals together: one scan, one shuffle, and the
     subtotals collapse to one row per decade in every map task's partial sum.
+    with_lines adds `lines`, the number of n-grams behind each sum.
     """
     sums = kept.groupingSets(
         [["arity", "w1", "w2", "decade"], ["arity", "decade"]], "arity", "w1", "w2", "decade"
-    ).agg(F.sum("occurrences").alias("occurrences"), F.grouping("w1").alias("subtotal"))
+    ).agg(F.sum("occurrences").alias("occurrences"), F.count(F.lit(1)).alias("lines"), F.grouping("w1").alias("subtotal"))
     subtotal = F.col("subtotal") == 1
     unigram = F.col("arity") == 1
     kind = F.when(subtotal, F.lit("decade")).when(unigram, F.lit("unigram")).otherwise(F.lit("bigram"))
     # The subtotal of bigrams per decade is not a count table; it is dropped.
-    return sums.where(~subtotal | unigram).select(kind.alias("kind"), "w1", "w2", "decade", "occurrences")
+    columns = ["w1", "w2", "decade", "occurrences"] + (["lines"] if with_lines else [])
+    return sums.where(~subtotal | unigram).select(kind.alias("kind"), *columns)
 
 
 def split_count_table(counts: DataFrame) -> CountTables:

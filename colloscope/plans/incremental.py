@@ -1,19 +1,13 @@
-"""Decade count tables kept up to date by merging newly delivered shards.
-
-A count store is a folder of merges.  Each merge writes one delta: the
-counts of the newly delivered lines (kind, w1, w2, decade, occurrences) and
-the list of shard deliveries it covered, (corpus, shard, arrival_date).  A
-delta counts only once its counts are committed (_SUCCESS), so a failed
-merge leaves the store as it was.  The stored tables are the per-key sums
-of all committed deltas: adding to existing keys and inserting new ones is
-the same sum.  A merge therefore reads and writes only its own batch;
-compact() folds the deltas into one base when they have piled up.
-Deliveries already merged are skipped, so merging a batch twice changes
-nothing.  Nothing is rewritten in place or deleted.
-
-A delivery is a shard's rows that arrived on one date (rows with no
-arrival time form one delivery of their own): late rows of a shard that
-arrive days later are a new delivery and are merged, not skipped.
+"""Decade count tables kept up to date while shards are delivered and withdrawn.
+
+A count store is a folder of changes.  Merging a named batch of lines writes one
+delta: its counts, and the number of lines behind each, by (kind, w1, w2, decade).
+Withdrawing lines writes the same with its signs turned.  A delta counts only once its
+counts are committed (_SUCCESS), so a failed change leaves the store as it was.  The
+stored tables are the per-key sums of all committed deltas; a key that no line stands
+behind any more disappears.  A change therefore reads and writes only its own lines;
+compact() folds the deltas into one base when they have piled up.  Nothing is rewritten
+in place or deleted.
 """
 
 from __future__ import annotations
@@ -62,36 +56,59 @@ class CountStore:
         live = self._live()
         return live[-1] if live else None
 
+    def _sums(self) -> DataFrame:
+        """Occurrences and lines of every key that still has lines."""
+        live = self._live()
+        parts = self.spark.read.parquet(*(f"{d}/counts" for d in live))
+        if len(live) > 1:
+            parts = parts.groupBy(*COUNT_KEY).agg(F.sum("occurrences").alias("occurrences"), F.sum("lines").alias("lines"))
+        return parts.where("lines != 0")
+
     def counts(self) -> DataFrame | None:
         """The stored combined count table, or None for an empty store."""
+        return self._sums().drop("lines") if self._live() else None
+
+    def changes(self) -> DataFrame | None:
+        """The latest change under each name: batch, number (they rise), withdrawn."""
         live = self._live()
         if not live:
             return None
-        parts = self.spark.read.parquet(*(f"{d}/counts" for d in live))
-        if len(live) == 1:
-            return parts
-        return parts.groupBy(*COUNT_KEY).agg(F.sum("occurrences").alias("occurrences"))
-
-    def merged_batches(self) -> DataFrame | None:
-        """The names of the batches merged so far."""
-        live = self._live()
-        return None if not live else self.spark.read.parquet(*(f"{d}/batches" for d in live))
+        changes = self.spark.read.parquet(*(f"{d}/batches" for d in live))
+        return changes.groupBy("batch").agg(F.max("number").alias("number"), F.max_by("withdrawn", "number").alias("withdrawn"))
 
     def merge(self, batch: str, unigram_lines: DataFrame, bigram_lines: DataFrame,
               stopwords: DataFrame | StopList) -> DataFrame:
         """Add a named batch of line tables to the store; return the counts.
 
-        A batch whose name was merged before changes nothing.  One with a new name
-        counts in full, whatever shards or rows it shares with earlier ones.
-        Only the batch itself is parsed, counted and written.
+        A batch whose name was merged before changes nothing, unless it was withdrawn
+        since.  One with a new name counts in full, whatever shards or rows it shares
+        with earlier ones.  Only the batch itself is parsed, counted and written.
         """
-        merged = self.merged_batches()
-        if merged is not None and not merged.where(F.col("batch") == batch).isEmpty():
+        return self._change(batch, False, unigram_lines, bigram_lines, stopwords)
+
+    def withdraw(self, batch: str, unigram_lines: DataFrame, bigram_lines: DataFrame,
+                 stopwords: DataFrame | StopList) -> DataFrame:
+        """Take lines back out of the store, as if they had never arrived; return the counts.
+
+        The lines must have been merged, under this name or as part of other batches, with
+        the same stop words.  Withdrawing a name again changes nothing, unless it was
+        merged since.
+        """
+        return self._change(batch, True, unigram_lines, bigram_lines, stopwords)
+
+    def _change(self, batch: str, withdrawn: bool, unigram_lines: DataFrame, bigram_lines: DataFrame,
+                stopwords: DataFrame | StopList) -> DataFrame:
+        changes = self.changes()
+        latest = changes.where(F.col("batch") == batch).first() if changes is not None else None
+        if latest is not None and latest.withdrawn == withdrawn:
             return self.counts()
         lines = tag_corpus(unigram_lines, bigram_lines, ["line_id", "value"])
-        counted = count_ngrams_by_decade(kept_ngrams(lines, as_stop_list(stopwords), keep=[]))
-        out = f"{self.root}/deltas/d-{self._next_number():09d}-{uuid.uuid4().hex[:8]}"
-        self.spark.createDataFrame([(batch,)], "batch string").write.parquet(f"{out}/batches")
+        counted = count_ngrams_by_decade(kept_ngrams(lines, as_stop_list(stopwords), keep=[]), with_lines=True)
+        if withdrawn:
+            counted = counted.withColumns({c: -F.col(c) for c in ("occurrences", "lines")})
+        number = self._next_number()
+        out = f"{self.root}/deltas/d-{number:09d}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame([(batch, number, withdrawn)], "batch string, number long, withdrawn boolean").write.parquet(f"{out}/batches")
         counted.write.parquet(f"{out}/counts")
         if len(self._live()) > self.max_live_deltas:
             self.compact()
@@ -108,8 +125,8 @@ class CountStore:
             return
         upto = live[-1].rsplit("/", 1)[1]
         out = f"{self.root}/bases/base-{uuid.uuid4().hex[:8]}-upto-{upto}"
-        self.merged_batches().write.parquet(f"{out}/batches")
-        self.counts().write.parquet(f"{out}/counts")
+        self.changes().write.parquet(f"{out}/batches")
+        self._sums().write.parquet(f"{out}/counts")
 
     def _committed_report(self, entry: str, k: int) -> str | None:
         done = [a for a in list_dirs(self.spark, f"{entry}/reports/top-{k}") if path_exists(self.spark, f"{a}/_SUCCESS")]

@@ -74,3 +74,22 @@ def test_report_size_and_newest_base(spark, scratch):
         assert len(store._live()) == 1
     assert store.report(100).count() > 1
     assert store.report(1).count() == 1
+
+
+def test_withdrawn_lines_leave_no_trace(spark, scratch):
+    uni = _lines(spark, UNI + [("1/a", "gone 1987 3 1 1", None), ("1/b", "zero 1987 0 1 1", None)], 0)
+    bi, stop = _lines(spark, BI, 100), stop_df(spark, ["the"])
+    store = CountStore(spark, os.path.join(scratch, "store"))
+    everything = _sorted(store.merge("all", uni, bi, stop))
+    store.report()
+    shard = (uni.where("shard = '1/a'"), bi.where("shard = '2/a'"))
+    rest = (uni.where("shard != '1/a'"), bi.where("shard != '2/a'"))
+    expected = _sorted(count_ngrams_by_decade(corpus_kept_ngrams(*rest, stop)))
+    assert any("zero" in row for row in expected) and not any("gone" in row for row in expected)
+    assert _sorted(store.withdraw("a", *shard, stop)) == expected
+    assert _sorted(store.report()) == _sorted(top_collocations(*rest, stop))
+    store.compact()
+    assert _sorted(store.withdraw("a", *shard, stop)) == expected
+    # Merged again they count once more, and only once.
+    for _ in range(2):
+        assert _sorted(store.merge("a", *shard, stop)) == everything
