@@ -18,35 +18,48 @@ NEAR = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
 def line_hash(line: Column, min_chars: int) -> Column:
-    """A hash of a line without surrounding blanks, tabs and carriage returns; null for one too short to count."""
-    trimmed = F.trim(line, F.lit(" \t\r"))
-    return F.when(F.length(trimmed) >= min_chars, F.xxhash64(trimmed))
+    """A hash of a line without surrounding blanks, tabs and carriage returns; null for a short one without a letter."""
+    trimmed = _trimmed(line)
+    return F.when((F.length(trimmed) >= min_chars) | trimmed.rlike(r"\p{L}"), F.xxhash64(trimmed))
 
 
-def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """The line_hash values of `lines` (site, line_hash) with at least `min_sites` sites, each once."""
+def _trimmed(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\r"))
+
+
+def sites_needed(line: Column, min_sites: int, min_chars: int) -> Column:
+    """On how many sites a line must stand to be boilerplate: the shorter it is, the sooner it repeats by chance."""
+    length = F.greatest(F.length(_trimmed(line)), F.lit(1))
+    return F.greatest(F.lit(min_sites), F.ceil(F.lit(min_sites * min_chars) / length)).cast("int")
+
+
+def boilerplate_lines(lines: DataFrame) -> DataFrame:
+    """The line_hash values of `lines` (site, line_hash, min_sites) with at least `min_sites` sites, each once."""
     sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)))
-    spread = stored(lines.where("site is not null").groupBy("line_hash").agg(sites.alias("sites"))
-                    .where(F.col("sites") >= min_sites * (1 - NEAR)), "line-spread")
-    near = spread.where(F.col("sites") <= min_sites * (1 + NEAR)).select("line_hash")
-    exact = (lines.join(near, "line_hash", "left_semi").distinct().groupBy("line_hash")
-             .agg(F.count("site").alias("sites")).where(F.col("sites") >= min_sites))
-    return spread.where(F.col("sites") > min_sites * (1 + NEAR)).select("line_hash").unionByName(exact.select("line_hash"))
+    spread = stored(lines.where("site is not null").groupBy("line_hash").agg(sites.alias("sites"), F.max("min_sites").alias("min_sites"))
+                    .where(F.col("sites") >= F.col("min_sites") * (1 - NEAR)), "line-spread")
+    is_near = F.col("sites") <= F.col("min_sites") * (1 + NEAR)
+    near = spread.where(is_near).select("line_hash")
+    exact = (lines.join(near, "line_hash", "left_semi").distinct().groupBy("line_hash", "min_sites")
+             .agg(F.count("site").alias("sites")).where("sites >= min_sites"))
+    return spread.where(~is_near).select("line_hash").unionByName(exact.select("line_hash"))
 
 
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10, min_chars: int = 20) -> DataFrame:
     """Every row of `docs` (doc_id, text, and a column that names its site) without boilerplate lines.
 
     A line is boilerplate if it stands, but for surrounding blanks, tabs and carriage returns, in texts of at least
-    `min_sites` different sites; lines shorter than `min_chars` always stay.  The other lines
-    keep their order and form.  A column removed_lines counts what went; one of that name is
+    `min_sites` different sites.  One shorter than `min_chars` needs more, in proportion: twice as many at half the
+    length.  Short lines without a letter, such as brackets and blank lines, give a text its form and stay.  The other
+    lines keep their order and form.  A column removed_lines counts what went; one of that name is
     replaced.  Null texts stay null; rows without a site add to no line's spread but are
     cleaned too; repeated rows stay repeated, and an empty table stays empty.
     """
     docs = docs.drop("removed_lines")
     lines = docs.select("doc_id", F.col(site).alias("site"), F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.select("doc_id", "site", line_hash(F.col("line"), min_chars).alias("line_hash")).where("line_hash is not null")
-    boilerplate = stored(boilerplate_lines(lines.select("site", "line_hash"), min_sites), "boilerplate")
+    lines = lines.select("doc_id", "site", line_hash(F.col("line"), min_chars).alias("line_hash"),
+                         sites_needed(F.col("line"), min_sites, min_chars).alias("min_sites")).where("line_hash is not null")
+    boilerplate = stored(boilerplate_lines(lines.select("site", "line_hash", "min_sites")), "boilerplate")
 
     found = (lines.select("doc_id", "line_hash").join(boilerplate, "line_hash", "left_semi")
              .groupBy(F.col("doc_id").alias("found_in")).agg(F.collect_set("line_hash").alias("found_lines")))
