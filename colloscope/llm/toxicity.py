@@ -21,6 +21,8 @@ from colloscope.llm.text_arrays import NOT_ALPHANUMERIC, SpanHasher, byte_table,
 
 BUCKET_BITS = 20
 PREFIX_BYTES = (4, 5, 6, 7, 8)
+# Terms whose pairs are counted by one matrix product.
+PAIR_TILE = 1024
 _LETTERS = byte_table(NOT_ALPHANUMERIC)
 
 
@@ -91,8 +93,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 4000
 
     At most `max_per_class` labelled documents of each class are used, drawn by a hash of
     their id.  The `n_terms` terms that separate the classes best (chi-squared on document
-    counts, at least `min_spread`) enter the model; `prior` is the strength of the pull of
-    its weights towards 0.  Rows with a null id or label are not used.  Without any
+    counts, at least `min_spread`), alone or in a pair with any other term, enter the model;
+    `prior` is the strength of the pull of its weights towards 0.  Rows with a null id or label are not used.  Without any
     labelled text the model gives every text 0.5; with one class it leans to that class.
     """
     drawn = None
@@ -122,6 +124,51 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 4000
     return _model(rows, buckets, toxic, n_terms, min_spread, n_factors, steps, prior)
 
 
+def _pair_spread(rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray, in_all: np.ndarray, in_toxic: np.ndarray,
+                 min_spread: float) -> np.ndarray:
+    """For each bucket, how far its best pair separates the classes beyond what both terms do by themselves.
+
+    This is the likelihood ratio of the texts that hold both, against the nearest toxic share
+    that the terms explain alone or added up, less an allowance for the number of pairs tried.
+    Values under `min_spread` may be left at 0: terms in too few texts for more are not paired.
+    """
+    best, share = np.zeros(len(in_all)), float(toxic.mean()) if len(toxic) else 0.0
+    if not 0 < share < 1:
+        return best
+    # The most that a pair can reach if all texts of one class that hold the term hold the pair, and none of the other.
+    in_toxic_only, in_clean_only = -2 * np.log(share), -2 * np.log(1 - share)
+    reach = np.maximum(in_toxic * in_toxic_only, (in_all - in_toxic) * in_clean_only)
+    allowance = 2 * np.log(max(1, (reach >= min_spread).sum()))
+    needed = min_spread + allowance
+    terms = np.flatnonzero(reach >= needed)
+    places = np.full(len(in_all), -1, np.int32)
+    places[terms] = np.arange(len(terms))
+    used = places[buckets] >= 0
+    present = np.zeros((len(toxic), len(terms)), bool)
+    present[rows[used], places[buckets[used]]] = True
+    classes = present[toxic == 1], present[toxic == 0]
+    alone = (in_toxic[terms] + share) / (in_all[terms] + 1)
+    odds, base = np.log(alone / (1 - alone)), np.log(share / (1 - share))
+
+    found = np.zeros(len(terms))
+    for i in range(0, len(terms), PAIR_TILE):
+        left = [c[:, i : i + PAIR_TILE].T.astype(np.float32) for c in classes]
+        for j in range(i, len(terms), PAIR_TILE):
+            toxic_both, clean_both = (a @ c[:, j : j + PAIR_TILE].astype(np.float32) for a, c in zip(left, classes))
+            a, b = np.nonzero((toxic_both * in_toxic_only >= needed) | (clean_both * in_clean_only >= needed))
+            n_toxic, n_clean = toxic_both[a, b].astype(float), clean_both[a, b].astype(float)
+            a, b = a + i, b + j
+            explained = np.stack([np.full(len(a), share), alone[a], alone[b], _probability(odds[a] + odds[b] - base)])
+            actual = n_toxic / (n_toxic + n_clean)
+            nearest = np.clip(actual, explained.min(axis=0), explained.max(axis=0))
+            ratio = 2 * (n_toxic * np.log(np.maximum(actual, 1e-12) / nearest)
+                         + n_clean * np.log(np.maximum(1 - actual, 1e-12) / (1 - nearest)))
+            np.maximum.at(found, a, ratio)
+            np.maximum.at(found, b, ratio)
+    best[terms] = np.maximum(found - allowance, 0)
+    return best
+
+
 def _model(rows, buckets, toxic, n_terms, min_spread, n_factors, steps, prior) -> ToxicityModel:
     slots = np.full(1 << BUCKET_BITS, -1, np.int16)
     n = max(1, len(toxic))
@@ -131,6 +178,7 @@ def _model(rows, buckets, toxic, n_terms, min_spread, n_factors, steps, prior) -
     expected = in_all * share
     spread = (in_toxic - expected) ** 2 / np.maximum(expected * (1 - share) * (1 - in_all / (n + 1)), 1e-9)
     spread[in_all < 3] = 0
+    spread = np.maximum(spread, _pair_spread(rows, buckets, toxic, in_all, in_toxic, min_spread))
     best = np.argsort(-spread, kind="stable")[:n_terms]
     best = best[spread[best] >= min_spread]
     slots[best] = np.arange(len(best))
