@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from colloscope.llm.tables import stored
 from colloscope.session import new_output_dir
 
 TILE_ROWS = 2048
@@ -38,31 +39,33 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     """For each query the k rows of `vectors` (vec_id, embedding) with the highest inner product.
 
     Components x count as floor(scale * x).  Queries are the rows where `is_query` holds, once
-    for each vec_id; candidates are all rows but those with the query's own vec_id.  Returns
-    query_id, rank (from 1), vec_id, score; ties go to the smaller vec_id, and with fewer
-    than k candidates all are returned.  Rows whose vec_id or embedding is null, whose
-    embedding is empty or of another length than the longest, or that hold a null, infinite
-    or NaN component take no part; nor do other columns.  Scores are exact below 2^41.
+    for each vec_id; candidates are all rows with vectors of the query's length but those with
+    its own vec_id.  Returns query_id, rank (from 1), vec_id, score; ties go to the smaller
+    vec_id, and with fewer than k candidates all are returned.  Rows whose vec_id or embedding
+    is null, whose embedding is empty, or that hold a null, infinite or NaN component take no
+    part; nor do other columns.  Scores are exact below 2^41.
     """
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    used = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite)
-    size = used.agg(F.max(F.size("embedding"))).first()[0]
-    used = used.where(F.size("embedding") == F.lit(size or 0)).select(
+    used = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("is_query"))
     spark, path = vectors.sparkSession, new_output_dir(vectors.sparkSession, "nearest")
     lists = "query_id long, vec_id long, score long"
     spark.createDataFrame([], lists).write.parquet(path)
 
-    queries = used.where("is_query").dropDuplicates(["vec_id"]).select("vec_id", "vector")
-    block: list = []
-    for row in queries.toLocalIterator():
-        block.append(row)
-        if len(block) == block_rows:
-            _search_block(used, block, k, scale, lists).write.mode("append").parquet(path)
-            block = []
-    if block:
-        _search_block(used, block, k, scale, lists).write.mode("append").parquet(path)
+    # Stored, so that an id with several vectors is the same query for every length.
+    queries = stored(used.where("is_query").dropDuplicates(["vec_id"]).select("vec_id", "vector"), "nearest-queries")
+    for (length,) in queries.select(F.size("vector")).distinct().collect():
+        equally_long = F.size("vector") == length
+        candidates = used.where(equally_long)
+        block: list = []
+        for row in queries.where(equally_long).toLocalIterator():
+            block.append(row)
+            if len(block) == block_rows:
+                _search_block(candidates, block, k, scale, lists).write.mode("append").parquet(path)
+                block = []
+        if block:
+            _search_block(candidates, block, k, scale, lists).write.mode("append").parquet(path)
 
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (spark.read.schema(lists).parquet(path).withColumn("rank", F.row_number().over(ranked))

@@ -50,3 +50,10 @@ def test_search_equals_brute_force(spark):
     assert found == expected
     assert top_k_search(table.where("vec_id < 2"), F.col("vec_id") == 0).count() == 1
     assert top_k_search(table.where("false"), F.lit(True)).count() == 0
+
+
+def test_search_among_vectors_of_equal_length(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [3.0, 0.0]), (4, [1.0, 0.0, 9.0]), (5, [1.0, 0.0, 1.0]), (6, [1.0] * 4)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_k_search(table, F.col("vec_id").isin(1, 4, 6), scale=1).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 3, 3), (1, 2, 2, 2), (4, 1, 5, 10)]
