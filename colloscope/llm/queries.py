@@ -15,9 +15,12 @@ from colloscope.llm.line_dedup import remove_boilerplate
 from colloscope.llm.mixing import is_sampled, mixture_probabilities
 from colloscope.llm.ngram_jaccard import near_duplicates
 from colloscope.llm.packing import pack_documents
+from colloscope.llm.periodic_runs import collapse_periodic_runs
+from colloscope.llm.repeated_passages import remove_repeated_passages
+from colloscope.llm.tables import stored
 from colloscope.llm.top_k_search import top_k_search
 from colloscope.llm.toxicity import score_toxicity, train_toxicity
-
+from colloscope.llm.whitening import fit_whitening, identity_error, whiten
 
 # Texts with this score or a higher one count as toxic.
 TOXIC_FROM = 0.7
@@ -97,3 +100,43 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For each document its longest periodic run, and checksums of all its runs and of its collapsed text."""
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("length"), r["start"].alias("start"), r["period"].alias("period"))))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    digest = lambda column: F.sha2(column.cast("binary"), 256)
+    return collapse_periodic_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.length")).alias("length"), "longest.period",
+        F.floor(-1000 * F.col("longest.length") / F.col("longest.period")).cast("long").alias("exponent_milli"),
+        digest(F.array_join(F.transform("runs", line), "")).alias("runs_sha256"), digest(F.col("collapsed")).alias("collapsed_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document the number of words that earlier documents hold in a row too, and a checksum of the others."""
+    cleaned = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, r: total + r["length"])
+    return cleaned.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int = 8) -> DataFrame:
+    """All embeddings, as whole numbers of 1/1024, whitened: one row for each vector and component."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
+    scaled = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")) + 100_000)
+    vectors = read_table(spark, tables_dir, "embeddings").where(F.size("embedding") > 0).where(finite).select("vec_id", scaled.alias("x"))
+    doubles = F.col("x").cast("array<double>").alias("vector")
+    model = fit_whitening(vectors.select(doubles), components)
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    sums = vectors.select(F.posexplode("x").alias("at", "x")).groupBy("at").agg(F.sum("x").alias("sum"), F.count("*").alias("n")).orderBy("at").collect()
+    n, total = F.lit(sums[0].n), F.array(*[F.lit(row["sum"]) for row in sums])
+    squares = F.zip_with("x", total, lambda x, s: (n * x - s) * (n * x - s))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation")
+    # Stored, as the error is measured on the very rows that are returned.
+    whitened = stored(whiten(vectors.select("vec_id", deviation, doubles), model).drop("vector"), "whitened")
+    error = identity_error(whitened, len(model.variances))
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), n.cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("at")].alias("explained"), F.lit(float(error)).alias("identity_error"))
