@@ -3,18 +3,23 @@
 Every run of K words of every text is joined to the places where the same run stands in a
 template.  Place in the text minus place in the template names a diagonal; a passage that
 follows a template puts its matches on one diagonal, and words added or left out shift it
-to a neighbour.  Matches are counted by diagonal, neighbouring diagonals are merged, and a
-merged span counts when it covers enough of its template.
+to a neighbour.  Matches are counted by diagonal and neighbouring diagonals are merged.  A merged
+span is verified before it counts: it must hold enough different places of its template, within
+a stretch of text that is not much longer than the template.
 
-The templates are a short list that ships with the code, so the join broadcasts them, and
-only matches are shuffled.
+The templates are short notices and the texts of common licenses that ship with the code, so the
+join broadcasts them, and only matches are shuffled.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from colloscope.llm.license_texts import LICENSE_TEXTS
+
 K = 3
 
 # Phrases that name a license on their own wherever their words stand in a row.
@@ -25,7 +30,7 @@ PHRASES = {
 }
 
 # Longer notices, which count when most of their words are there in order.
-NOTICES = {
+SHORT_NOTICES = {
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "licensed under the apache license version 2 0": "apache-2",
@@ -37,6 +42,7 @@ NOTICES = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "subject to the terms of the mozilla public license v 2 0": "mpl-2",
 }
+NOTICES = SHORT_NOTICES | {" ".join(re.findall("[a-z0-9]+", text.lower())): label for label, text in LICENSE_TEXTS}
 
 
 def words(text: Column) -> Column:
@@ -68,7 +74,7 @@ def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[st
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
-                  max_shift: int = 3, min_cover: float = 0.6) -> DataFrame:
+                  max_shift: int = 3, min_cover: float = 0.6, max_stretch: float = 1.5) -> DataFrame:
     """License phrases and notices in each row of `docs` (doc_id, text).
 
     Returns doc_id, n_words; n_base, first_word, last_word and base_labels for the exact
@@ -76,8 +82,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     and comma-joined); labels (those and the notices'); score (the largest share of a template
     that was found, 0 to 1).  Without a match the places are null, the labels empty and the
     score 0; so for null and empty texts.  Each row gives one row, repeated ones too.  Other
-    columns are ignored.  Diagonals up to `max_shift` words apart merge; a notice counts from
-    a cover of `min_cover`.
+    columns are ignored.  An empty table gives no rows.  Diagonals up to `max_shift` words apart merge; a
+    notice counts from a cover of `min_cover`, on at most `max_stretch` times its own words.  A long text
+    takes memory for its words and three-word runs.
     """
     text_words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
     runs = text_words.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"),
@@ -95,15 +102,18 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     row = ["doc_id", "text_hash", "n_words"]
     places = matches.groupBy(*row, "template", "label", "phrase", "n_runs", "at", "place").agg(F.count("*").alias("copies"))
     diagonals = places.groupBy(*row, "template", "label", "phrase", "n_runs", (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"), F.max("copies").alias("copies"))
+        F.collect_set("place").alias("places"), F.min("at").alias("first"), F.max("at").alias("last"), F.max("copies").alias("copies"))
 
     in_order = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
     apart = (F.col("phrase") | (F.col("diagonal") - F.lag("diagonal", 1, -1 << 30).over(in_order) > max_shift)
              | (F.col("first") - F.lag("last", 1, 0).over(in_order) > K + max_shift))
     spans = (diagonals.withColumn("span", F.sum(apart.cast("int")).over(in_order))
              .groupBy(*row, "template", "label", "phrase", "n_runs", "span")
-             .agg(F.least(F.lit(1.0), F.sum("votes") / F.greatest(F.first("n_runs"), F.lit(1))).alias("cover"),
-                  F.min("diagonal").alias("start"), F.max("copies").alias("copies")))
+             .agg((F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.greatest(F.first("n_runs"), F.lit(1))).alias("cover"),
+                  (F.max("last") - F.min("first") + K).alias("n_span"), F.min("diagonal").alias("start"), F.max("copies").alias("copies")))
+    # A span that is too long for its template covers it only in the part that its length allows.
+    allowed = F.greatest(F.col("n_runs") + K - 1, F.lit(1)) * max_stretch
+    spans = spans.withColumn("cover", F.col("cover") * F.least(F.lit(1.0), allowed / F.col("n_span")))
 
     template_found = F.col("template").isNotNull()
     exact = template_found & F.col("phrase") & (F.col("cover") == 1)
