@@ -27,10 +27,11 @@ def _trimmed(line: Column) -> Column:
     return F.trim(line, F.lit(" \t\r"))
 
 
-def sites_needed(line: Column, min_sites: int, min_chars: int) -> Column:
-    """On how many sites a line must stand to be boilerplate: the shorter it is, the sooner it repeats by chance."""
+def sites_needed(line: Column, min_sites: int, min_chars: int, all_sites: int) -> Column:
+    """On how many of all sites a line must stand to be boilerplate: the shorter it is, the sooner it repeats by chance."""
     length = F.greatest(F.length(_trimmed(line)), F.lit(1))
-    return F.greatest(F.lit(min_sites), F.ceil(F.lit(min_sites * min_chars) / length)).cast("int")
+    needed = F.least(F.ceil(F.lit(min_sites * min_chars) / length), F.lit(all_sites))
+    return F.greatest(F.lit(min_sites), needed).cast("int")
 
 
 def boilerplate_lines(lines: DataFrame) -> DataFrame:
@@ -50,23 +51,26 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
 
     A line is boilerplate if it stands, but for surrounding blanks, tabs and carriage returns, in texts of at least
     `min_sites` different sites.  One shorter than `min_chars` needs more, in proportion: twice as many at half the
-    length.  Short lines without a letter, such as brackets and blank lines, give a text its form and stay.  The other
-    lines keep their order and form.  A column removed_lines counts what went; one of that name is
-    replaced.  Null texts stay null; rows without a site add to no line's spread but are
-    cleaned too; repeated rows stay repeated, and an empty table stays empty.
+    length, but never more sites than there are.  Short lines without a letter, such as brackets and blank lines, give
+    a text its form and stay.  The other lines keep their order and form.  A column removed_lines counts what went; one
+    of that name is replaced.  Null texts stay null; rows without a site add to no line's spread but are cleaned too;
+    repeated rows stay repeated, and an empty table stays empty.  A long text takes memory for all its lines.
     """
     docs = docs.drop("removed_lines")
+    all_sites = docs.select(site).na.drop().distinct().count()
     lines = docs.select("doc_id", F.col(site).alias("site"), F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.select("doc_id", "site", line_hash(F.col("line"), min_chars).alias("line_hash"),
-                         sites_needed(F.col("line"), min_sites, min_chars).alias("min_sites")).where("line_hash is not null")
+                         sites_needed(F.col("line"), min_sites, min_chars, all_sites).alias("min_sites")).where("line_hash is not null")
     boilerplate = stored(boilerplate_lines(lines.select("site", "line_hash", "min_sites")), "boilerplate")
 
     found = (lines.select("doc_id", "line_hash").join(boilerplate, "line_hash", "left_semi")
              .groupBy(F.col("doc_id").alias("found_in")).agg(F.collect_set("line_hash").alias("found_lines")))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["found_in"]), "left")
+    # The whole row travels as one column, so that no name of its own is in the way.
+    text = F.col("row.text")
+    joined = docs.select(F.struct("*").alias("row")).join(found, F.col("row.doc_id").eqNullSafe(F.col("found_in")), "left")
     is_found = lambda line: F.coalesce(F.array_contains("found_lines", line_hash(line, min_chars)), F.lit(False))
-    all_lines = F.split("text", "\n")
-    kept = F.when(F.col("found_lines").isNull(), F.col("text")).otherwise(
+    all_lines = F.split(text, "\n")
+    kept = F.when(F.col("found_lines").isNull(), text).otherwise(
         F.array_join(F.filter(all_lines, lambda line: ~is_found(line)), "\n"))
     removed = F.when(F.col("found_lines").isNull(), 0).otherwise(F.size(F.filter(all_lines, is_found)))
-    return joined.select(*[kept.alias("text") if c == "text" else docs[c] for c in docs.columns], removed.alias("removed_lines"))
+    return joined.select(*[kept.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns], removed.alias("removed_lines"))
