@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from colloscope.llm.tables import stored
 from colloscope.llm.text_arrays import text_chunks
 
 END_ID = 1
+# The bytes of the letters A-Z, a-z and U+00C0 to U+00FF in UTF-8, but for two that only end the signs for times and divided by.
+_LETTER_BYTES = bytes({*range(65, 91), *range(97, 123), 0xC3, *range(0x80, 0xC0)} - {0x97, 0xB7})
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, fill long"
 _COLUMNS = [field.split()[0] for field in _PIECE.split(", ")]
 
@@ -49,28 +52,39 @@ class WordTokenizer:
         words = [text.split() for text in texts]
         if len(self._ids) > self._cached_words:
             self._ids.clear()
-        self._learn(set().union(*words).difference(self._ids))
+        self._learn(set(filterfalse(self._ids.__contains__, chain.from_iterable(words))))
         return [b"".join(map(self._ids.__getitem__, w)) for w in words]
 
     def _learn(self, words: set[bytes]) -> None:
         """Tokenize new words: those of letters alone together, as each ends in an end-of-word token."""
-        stems = {w: w[:-1] if w[-1:] in b",." and w[:-1].decode("utf-8", "replace").isalpha() else w for w in words}
-        known, plain, other = self._ids, [], []
-        for word in {b",", b".", *stems.values()}:
-            if word not in known:
-                text = word.decode("utf-8", "replace")
-                # Of the letters below U+0250 only this one is more than a letter in lower case.
-                alone = text.isalpha() and max(text) < "\u0250" and "\u0130" not in text
-                (plain if alone else other).append((word, text))
+        known, plain, marked, other = self._ids, [], [], [m for m in (b",", b".") if m not in self._ids]
+        for word in words.difference({b",", b"."}):
+            rest = word.translate(None, _LETTER_BYTES)
+            if not rest:
+                plain.append(word)
+            elif rest in (b",", b".") and word[-1:] == rest:
+                marked.append(word)
+            else:
+                other.append(word)
+        plain.extend({stem for word in marked if (stem := word[:-1]) not in words and stem not in known})
+        # A word of ASCII letters is one item for the model itself, once the text is normalized.
+        ascii_words = [word for word in plain if word.isascii()]
+        if ascii_words:
+            normalized = self._tokenizer.normalizer.normalize_str(b" ".join(ascii_words).decode()).split(" ")
+            tokens = list(map(self._tokenizer.model.tokenize, normalized))
+            buffer = np.array([t.id for word in tokens for t in word], "<u4").tobytes()
+            cuts = np.cumsum([0, *map(len, tokens)]) * 4
+            known.update(zip(ascii_words, [buffer[a:b] for a, b in pairwise(cuts.tolist())], strict=True))
+        plain = [word for word in plain if not word.isascii()]
         for i in range(0, len(plain), 2000):
             part = plain[i : i + 2000]
-            ids = np.array(self._encode([" ".join(text for _, text in part)])[0].ids, "<u4")
+            ids = np.array(self._encode([b" ".join(part).decode()])[0].ids, "<u4")
             cuts = ((np.flatnonzero(self._ends[ids]) + 1) * 4).tolist()
             buffer = ids.tobytes()
-            known.update(zip([word for word, _ in part], [buffer[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
-        encoded = self._encode([text for _, text in other])
-        known.update((word, np.array(e.ids, "<u4").tobytes()) for (word, _), e in zip(other, encoded, strict=True))
-        known.update((w, known[stem] + known[w[-1:]]) for w, stem in stems.items() if stem is not w)
+            known.update(zip(part, [buffer[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
+        encoded = self._encode([word.decode("utf-8", "replace") for word in other])
+        known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(other, encoded, strict=True))
+        known.update((word, known[word[:-1]] + known[word[-1:]]) for word in marked)
 
     def _encode(self, texts: list[str]):
         return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
