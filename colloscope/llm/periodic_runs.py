@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 
 from colloscope.llm.text_arrays import text_chunks
 
-# Texts that are searched together; memory is about 20 bytes for each of these, or of one longer text.
-CHUNK_BYTES = 1 << 22
+# Texts that are searched together; memory is about 50 bytes for each of these, or of one longer text.
+CHUNK_BYTES = 1 << 20
 _RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 _FOUND = "doc_id long, n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
 
@@ -38,43 +38,41 @@ class Grammar:
 
     def __init__(self, words: np.ndarray):
         levels, base = [], 0
-        symbols, lengths = words.astype(np.int64), np.ones(len(words), np.int64)
-        children = [np.full(len(words), -1, np.int64)] * 2
+        symbols, lengths = words.astype(np.int64), np.ones(len(words), np.int32)
+        children = [np.full(len(words), -1, np.int32)] * 2
         blocks = False
         while True:
             blocks = not blocks
-            same_as_last = symbols[1:] == symbols[:-1]
             if blocks:
-                if not same_as_last.any():
+                inner = symbols[1:] == symbols[:-1]
+                if not inner.any():
                     continue
-                inner = same_as_last
             else:
                 # A symbol's bit says whether it opens or closes a pair; pairs never overlap.
                 closes = (symbols * 0x9E3779B1 + len(levels) * 0x85EBCA77 >> 15 & 1).astype(bool)
                 inner = ~closes[:-1] & closes[1:]
-            starts = np.flatnonzero(np.concatenate([[True], ~inner]))
-            ends = np.append(starts[1:], len(symbols)) - 1
+            starts = np.flatnonzero(np.concatenate([[True], ~inner])).astype(np.int32)
+            ends = np.append(starts[1:], np.int32(len(symbols))) - np.int32(1)
             if not blocks and len(starts) > 0.95 * len(symbols):
                 break
             sizes = ends - starts + 1
-            parents = np.repeat(np.arange(len(starts)), sizes)
-            places = np.arange(len(symbols))
-            ahead = ends[parents] - places + 1 if blocks else np.ones_like(places)
-            behind = places - starts[parents] + 1 if blocks else ahead
-            levels.append((symbols, lengths, base + len(symbols) + parents, places == starts[parents], places == ends[parents],
-                           ahead, behind, *children))
-            children = [base + starts, base + ends]
+            is_first, is_last = np.append(True, ~inner), np.append(~inner, True)
+            parents = np.cumsum(is_first, dtype=np.int32) - np.int32(1)
+            ahead = behind = np.ones(len(symbols), np.int32)
+            if blocks:
+                places = np.arange(len(symbols), dtype=np.int32)
+                ahead, behind = ends[parents] - places + 1, places - starts[parents] + 1
+            levels.append((symbols.astype(np.int32), lengths, parents + np.int32(base + len(symbols)), is_first, is_last, ahead, behind, *children))
+            children = [starts + np.int32(base), ends + np.int32(base)]
             # A block is its symbol and size; a pair is both symbols, or one and no other.
             second = sizes if blocks else np.where(sizes == 2, symbols[ends] + 1, 0)
             lengths = np.add.reduceat(lengths, starts)
             base += len(symbols)
-            symbols = pd.factorize(symbols[starts] * (int(second.max()) + 1) + second)[0].astype(np.int64)
+            symbols = pd.factorize(symbols[starts] * (int(second.max()) + 1) + second)[0]
         top = np.zeros(len(symbols), bool)
-        one = np.ones(len(symbols), np.int64)
-        levels.append((symbols, lengths, one, top, top, one, one, *children))
-        joined = [np.concatenate(arrays) for arrays in zip(*levels)]
-        self._symbols, self._lengths, self._parents, is_first, is_last, ahead, behind, firsts, lasts = (
-            a if a.dtype == bool else a.astype(np.int32) for a in joined)
+        one = np.ones(len(symbols), np.int32)
+        levels.append((symbols.astype(np.int32), lengths, one, top, top, one, one, *children))
+        self._symbols, self._lengths, self._parents, is_first, is_last, ahead, behind, firsts, lasts = map(np.concatenate, zip(*levels))
         self._ways = {1: (is_first, firsts, ahead), -1: (is_last, lasts, behind)}
 
     def common(self, a: np.ndarray, b: np.ndarray, way: int) -> np.ndarray:
