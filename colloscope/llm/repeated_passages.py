@@ -24,7 +24,7 @@ from colloscope.llm.text_arrays import WHITE_SPACE, SpanHasher, byte_table, mix,
 ANCHOR_WORDS = 5
 # Passages that are compared at once, before the shuffle and after it.
 BATCH_PASSAGES = 1_000_000
-_CONTEXT_BYTES = 6
+_CONTEXT_BYTES = 5
 _NO_ID = np.iinfo(np.int64).min
 _WORDS = byte_table(WHITE_SPACE, lower=False)
 _SEED = "anchor long, doc_id long, place long, covered int, contexts binary"
@@ -65,7 +65,7 @@ def _passages(texts: list[bytes], ids: np.ndarray, size: int) -> np.ndarray:
     # Two rows may share an id; a part of the text's hash tells them apart.
     text_ends = np.cumsum([len(t) + 1 for t in texts])
     tags = hasher(np.concatenate([[0], text_ends[:-1]]), text_ends) >> np.uint64(48)
-    places = tags[rows].astype(np.int64) << 32 | (whole - np.searchsorted(words.rows, rows))
+    places = (whole - np.searchsorted(words.rows, rows)) << 16 | tags[rows].astype(np.int64)
     anchored = anchor_places[whole]
     return np.stack([_sequence_hashes(hashes, size)[whole].view(np.int64), anchors[anchored].view(np.int64), anchored, ids[rows], places])
 
@@ -91,10 +91,12 @@ def _seeds(parts: list[np.ndarray]) -> pa.RecordBatch:
     seen = _seen_earlier(passages, ids)
     covered = np.bitwise_or.reduceat(seen.astype(np.int32) << (np.arange(len(ids)) - np.repeat(firsts, sizes)).astype(np.int32), firsts)
     is_open = covered + 1 < 1 << sizes
+    # A seed without open passages meets no others, so its document's id deals it out instead of a frequent anchor.
+    keys = np.where(is_open, anchors[firsts], ids[firsts])
     contexts = passages[np.repeat(is_open, sizes)].view(np.uint8).reshape(-1, 8)[:, :_CONTEXT_BYTES]
     offsets = np.cumsum([0, *(sizes * is_open * _CONTEXT_BYTES)]).astype(np.int32)
     binary = pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(contexts))])
-    return pa.RecordBatch.from_arrays([pa.array(anchors[firsts]), pa.array(ids[firsts]), pa.array(places[firsts]), pa.array(covered), binary],
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids[firsts]), pa.array(places[firsts]), pa.array(covered), binary],
                                       names=["anchor", "doc_id", "place", "covered", "contexts"])
 
 
@@ -121,8 +123,8 @@ def _extend(seeds: pa.Table) -> pa.RecordBatch:
 def _repeats(text: bytes, n_words: int, places: np.ndarray, covered: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and end of each longest stretch of covered passages of a text."""
     tag = SpanHasher(_WORDS[np.frombuffer(text + b"\n", np.uint8)])(np.array([0]), np.array([len(text) + 1]))[0] >> np.uint64(48)
-    mine = places >> 32 == int(tag)
-    places, covered = places[mine] & 0xFFFFFFFF, covered[mine]
+    mine = places & 0xFFFF == int(tag)
+    places, covered = places[mine] >> 16, covered[mine]
     edges = np.zeros(n_words + 1, np.int64)
     for i in range(int(covered.max(initial=0)).bit_length()):
         starts = places[covered >> i & 1 == 1] + i
