@@ -73,4 +73,5 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
     kept = F.when(F.col("found_lines").isNull(), text).otherwise(
         F.array_join(F.filter(all_lines, lambda line: ~is_found(line)), "\n"))
     removed = F.when(F.col("found_lines").isNull(), 0).otherwise(F.size(F.filter(all_lines, is_found)))
-    return joined.select(*[kept.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns], removed.alias("removed_lines"))
+    cleaned = joined.select("row", kept.alias("kept"), removed.alias("removed"))
+    return cleaned.select(*[F.col("kept" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns], F.col("removed").alias("removed_lines"))
