@@ -214,7 +214,7 @@ def word_frequency_trend(words: DataFrame, around: int = 3) -> DataFrame:
     Takes occurrences summed by word and year.  Only four-digit years with a positive total
     take part; a year of the corpus without the word counts as 0 in the mean.
     """
-    words = words.where(F.col("year").rlike("^[0-9]{4}$"))
+    words = words.where(F.col("year").rlike(r"\A[0-9]{4}\z"))
     year = F.col("year").cast("int")
     # Four digits allow 10,000 years at most, so these tables are always small.
     totals = words.groupBy("year").agg(F.sum("occurrences").alias("total")).where("total > 0")

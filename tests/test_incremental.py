@@ -93,3 +93,37 @@ def test_withdrawn_lines_leave_no_trace(spark, scratch):
     # Merged again they count once more, and only once.
     for _ in range(2):
         assert _sorted(store.merge("a", *shard, stop)) == everything
+
+
+def test_a_second_withdrawal_under_another_name_changes_nothing(spark, scratch):
+    uni, bi, stop = _lines(spark, UNI, 0), _lines(spark, BI, 100), stop_df(spark, ["the"])
+    store = CountStore(spark, os.path.join(scratch, "store"))
+    everything = _sorted(store.merge("all", uni, bi, stop))
+    shard = (uni.where("shard = '1/a'"), bi.where("shard = '2/a'"))
+    without = _sorted(store.withdraw("recall", *shard, stop))
+    version = store.current_version()
+    assert _sorted(store.withdraw("recall again", *shard, stop)) == without and store.current_version() == version
+    # Of two shards only the one that is still there goes.
+    rest = _sorted(store.withdraw("all of it", uni, bi, stop))
+    assert rest == []
+    assert _sorted(store.merge("back", uni, bi, stop)) == everything
+
+
+def test_a_delta_committed_after_a_compaction_counts(spark, scratch):
+    stop, none = stop_df(spark, ["the"]), _lines(spark, BI, 0).limit(0)
+    root = os.path.join(scratch, "store")
+    store = CountStore(spark, root)
+    for i, count in enumerate((5, 7, 9)):
+        store.merge(f"batch {i}", _lines(spark, [("1/a", f"a 1987 {count} 1 1", None)], i), none, stop)
+    # The second merge looks unfinished while the others are folded, then commits.
+    second = sorted(os.listdir(f"{root}/deltas"))[1]
+    mark = f"{root}/deltas/{second}/counts/_SUCCESS"
+    os.rename(mark, f"{scratch}/_SUCCESS")
+    store.compact()
+    assert [r.occurrences for r in store.counts().where("kind = 'unigram'").collect()] == [14]
+    store.report()
+    os.rename(f"{scratch}/_SUCCESS", mark)
+    for _ in range(2):
+        assert [r.occurrences for r in store.counts().where("kind = 'unigram'").collect()] == [21]
+        assert store.report().count() == 0
+        store.compact()
