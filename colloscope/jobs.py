@@ -20,8 +20,12 @@ from colloscope.operators import parsing as P
 from colloscope.operators import quality as Q
 from colloscope.operators import ranking as R
 from colloscope.operators import scoring as S
+from colloscope.operators.bursts import word_bursts as find_bursts
+from colloscope.operators.spelling import merge_spelling_variants as merge_variants
 from colloscope.plans import collocations as plan
+from colloscope.plans import next_word, sliding
 from colloscope.plans import stages as ST
+from colloscope.plans.pruned import pruned_top_collocations
 from colloscope.session import new_output_dir
 from colloscope.sources import lines as L
 from colloscope.sources import stage
@@ -348,12 +352,17 @@ def word_partner_drift(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return A.word_partner_drift(_pair_stats(spark, corpus_dir))
 
 
-def word_frequency_trend(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each kept word's share of the corpus year by year, plain and smoothed over seven years."""
+def _yearly_words(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Occurrences of every kept word by year, written once to a fresh shared folder."""
     words = _kept(spark, corpus_dir).where("arity = 1").groupBy(F.col("w1").alias("word"), "year")
     out = new_output_dir(spark, "yearly-counts")
     words.agg(F.sum("occurrences").alias("occurrences")).write.parquet(out)
-    return A.word_frequency_trend(spark.read.schema("word string, year string, occurrences long").parquet(out))
+    return spark.read.schema("word string, year string, occurrences long").parquet(out)
+
+
+def word_frequency_trend(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each kept word's share of the corpus year by year, plain and smoothed over seven years."""
+    return A.word_frequency_trend(_yearly_words(spark, corpus_dir))
 
 
 def _recent_lines(spark: SparkSession, corpus_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -380,6 +389,32 @@ def rank_within_decade_at_scale(spark: SparkSession, corpus_dir: str) -> DataFra
     return R.rank_within_decade(S.score_log_likelihood(plan.pair_statistics(tables)), "strongest")
 
 
+def top_collocations_in_sliding_decades(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The 100 strongest collocations of every ten-year span."""
+    return sliding.top_collocations_in_sliding_decades(_kept(spark, corpus_dir), new_output_dir(spark, "sliding-report"))
+
+
+def word_bursts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The periods in which a kept word was used far more than usual."""
+    return find_bursts(_yearly_words(spark, corpus_dir))
+
+
+def merge_spelling_variants(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every kept word with the form that its spellings and misreadings are counted under."""
+    words = _kept(spark, corpus_dir).where("arity = 1").groupBy(F.col("w1").alias("word")).agg(F.sum("occurrences").alias("occurrences"))
+    return merge_variants(words, new_output_dir(spark, "spellings"))
+
+
+def next_word_model_across_corpora(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per decade, how well a next-word model of the main corpus predicts the recent one."""
+    pairs, tested = (L.tag_corpus(*lines) for lines in (L.read_corpus_lines(spark, corpus_dir), _recent_lines(spark, corpus_dir)))
+    out = new_output_dir(spark, "next-word")
+    for name, table in (("pairs", next_word.pair_counts(pairs)), ("tested", next_word.pair_counts(tested))):
+        table.write.parquet(f"{out}/{name}")
+    next_word.train_next_word(spark.read.parquet(f"{out}/pairs")).write.parquet(f"{out}/model")
+    return next_word.perplexity_by_decade(spark.read.parquet(f"{out}/tested"), spark.read.parquet(f"{out}/model"))
+
+
 # Approximate statistics ----------------------------------------------------
 
 def approx_decade_vocabulary(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -398,10 +433,8 @@ def approx_score_quantiles(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def approx_top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """The report with rare pairs left out before the joins."""
-    unigram_lines, bigram_lines, stopwords = read_corpus(spark, corpus_dir)
-    return plan.approx_top_collocations(unigram_lines, bigram_lines, stopwords,
-                                        work_dir=new_output_dir(spark, "approx-run"))
+    """The report, with pairs left out as soon as a bound on their score shows that they cannot be in it."""
+    return pruned_top_collocations(_tables(spark, corpus_dir), new_output_dir(spark, "pruned-report"))
 
 
 # Stage tables and written outputs --------------------------------------------

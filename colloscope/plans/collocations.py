@@ -92,21 +92,6 @@ def top_collocations(unigram_lines: DataFrame, bigram_lines: DataFrame, stopword
     return top_collocations_from_counts(tables, k, order, method)
 
 
-def approx_top_collocations(unigram_lines: DataFrame, bigram_lines: DataFrame, stopwords: DataFrame | StopList,
-                            min_count: int = 1, k: int = REPORT_SIZE, work_dir: str | None = None) -> DataFrame:
-    """The report scored only over pairs seen at least min_count times in their decade.
-
-    Word counts, totals and the scores of the pairs kept are exact.  By default
-    every pair takes part.  A higher min_count shrinks the two word joins, the
-    heaviest shuffles of the job, but leaves out rare pairs that belong in the
-    report: a pair seen once between two frequent words can rank high.
-    """
-    tables = corpus_count_tables(unigram_lines, bigram_lines, stopwords, work_dir=work_dir)
-    frequent = CountTables(tables.unigrams, tables.bigrams.where(F.col("c12") >= min_count), tables.totals,
-                           tables.totals_rows)
-    return top_collocations_from_counts(frequent, k)
-
-
 def quarantine_and_count(lines: DataFrame, stopwords: DataFrame | StopList, out: str) -> tuple[DataFrame, CountTables]:
     """Set malformed lines aside and count the rest; returns the lines set aside and the counts.
 

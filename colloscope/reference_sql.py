@@ -372,3 +372,30 @@ SELECT s.word, s.year, s.occurrences, s.share, sum(o.share) / any_value(years) A
 FROM shares s JOIN near USING (year)
 JOIN shares o ON o.word = s.word AND abs(CAST(o.year AS INTEGER) - CAST(s.year AS INTEGER)) <= 3
 GROUP BY s.word, s.year, s.occurrences, s.share"""
+
+
+# The same report with each line counted in every ten-year span that holds its year, named by its last year.
+_SPANS = """,
+years AS (SELECT DISTINCT year AS ending FROM kept WHERE regexp_full_match(year, '[0-9]{4}')),
+spans AS (SELECT arity, w1, w2, ending AS decade, occurrences FROM kept
+          JOIN years ON CAST(ending AS INTEGER) - CAST(year AS INTEGER) BETWEEN 0 AND 9
+          WHERE regexp_full_match(year, '[0-9]{4}'))"""
+SLIDING_DECADES_SQL = "SELECT decade AS last_year, bigram, log_lambda, rank FROM (" + TOP_COLLOCATIONS_SQL.replace(
+    _KEPT, _KEPT + _SPANS).replace("FROM kept WHERE arity", "FROM spans WHERE arity") + ")"
+
+_PAIRS = """SELECT w1, w2, left(year, length(year) - 1) || '0-' || left(year, length(year) - 1) || '9' AS decade,
+       CAST(sum(occurrences) AS BIGINT) AS c FROM ({}) WHERE arity = 2 AND occurrences > 0 GROUP BY ALL"""
+NEXT_WORD_MODEL_SQL = f"""
+WITH main AS ({_PAIRS.format(PARSE_NGRAM_LINES_SQL)}), recent AS ({_PAIRS.format(over_recent(PARSE_NGRAM_LINES_SQL))}),
+firsts AS (SELECT decade, w1, sum(c) AS total, count(*) AS after FROM main GROUP BY ALL),
+seconds AS (SELECT decade, w2, count(*) AS before FROM main GROUP BY ALL),
+decades AS (SELECT decade, count(*) AS pairs, count(DISTINCT w2) AS words FROM main GROUP BY decade),
+bases AS (SELECT r.*, m.c AS seen, total, after,
+                 (greatest(coalesce(before, 0) - 0.75, 0) + CAST(0.75 AS DOUBLE) * words / (words + 1)) / pairs AS base
+          FROM recent r JOIN decades USING (decade) LEFT JOIN main m USING (decade, w1, w2)
+          LEFT JOIN firsts USING (decade, w1) LEFT JOIN seconds USING (decade, w2)),
+rated AS (SELECT *, CASE WHEN total IS NULL THEN base
+                         ELSE (greatest(coalesce(seen, 0) - 0.75, 0) + CAST(0.75 AS DOUBLE) * after * base) / total END AS p FROM bases)
+SELECT decade, CAST(sum(c) AS BIGINT) AS test_occurrences, CAST(sum(CASE WHEN seen IS NULL THEN c ELSE 0 END) AS BIGINT) AS unseen_occurrences,
+       exp(-sum(c * ln(p)) / sum(c)) AS perplexity
+FROM rated GROUP BY decade"""

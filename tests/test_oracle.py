@@ -56,6 +56,9 @@ CASES = {
     "word_partner_drift": sql.WORD_PARTNER_DRIFT_SQL,
     "word_frequency_trend": sql.WORD_FREQUENCY_TREND_SQL,
     "corpus_keywords_by_decade": sql.CORPUS_KEYWORDS_SQL,
+    "approx_top_collocations": sql.TOP_COLLOCATIONS_SQL,
+    "top_collocations_in_sliding_decades": sql.SLIDING_DECADES_SQL,
+    "next_word_model_across_corpora": sql.NEXT_WORD_MODEL_SQL,
     "rank_within_decade_at_scale": sql.RANK_RECENT_WITHIN_DECADE_SQL,
 }
 
