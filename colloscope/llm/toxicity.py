@@ -144,9 +144,11 @@ def _pair_spread(rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray, in_al
     places = np.full(len(in_all), -1, np.int32)
     places[terms] = np.arange(len(terms))
     used = places[buckets] >= 0
+    # Toxic texts come first, so that both classes are parts of one table and not copies.
+    position, n_toxic_texts = np.argsort(np.argsort(-toxic, kind="stable")), int((toxic == 1).sum())
     present = np.zeros((len(toxic), len(terms)), bool)
-    present[rows[used], places[buckets[used]]] = True
-    classes = present[toxic == 1], present[toxic == 0]
+    present[position[rows[used]], places[buckets[used]]] = True
+    classes = present[:n_toxic_texts], present[n_toxic_texts:]
     alone = (in_toxic[terms] + share) / (in_all[terms] + 1)
     odds, base = np.log(alone / (1 - alone)), np.log(share / (1 - share))
 
