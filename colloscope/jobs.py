@@ -205,7 +205,11 @@ def top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def report_from_record_files(spark: SparkSession, unigram_files: str, bigram_files: str, stop_lists: list[str],
                              out: str) -> DataFrame:
     """The report from SequenceFiles of n-gram records and plain text stop lists, written to out as text."""
-    lines = [read_record_lines(spark, files) for files in (unigram_files, bigram_files)]
+    # Records pass through Python one by one, so they are converted once and the report starts from columns.
+    converted, lines = new_output_dir(spark, "record-lines"), []
+    for name, files in (("unigrams", unigram_files), ("bigrams", bigram_files)):
+        read_record_lines(spark, files).write.parquet(f"{converted}/{name}")
+        lines.append(spark.read.parquet(f"{converted}/{name}"))
     words = SW.read_stopword_file(spark, stop_lists[0], stop_lists[0]) if stop_lists else spark.createDataFrame([], "list string, word string")
     for path in stop_lists[1:]:
         words = words.unionByName(SW.read_stopword_file(spark, path, path))
