@@ -49,15 +49,16 @@ COUNT_KEY = ["kind", "w1", "w2", "decade"]
 DELTAS, BASES, QUARANTINE, REPORTS, CHECKPOINT = "deltas", "bases", "quarantine", "reports", "checkpoint"
 
 
-def line_stream(spark: SparkSession, source_dir: str, corpus: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def line_stream(spark: SparkSession, source_dir: str, corpus: str, max_files_per_trigger: int | None = None,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """A stream of one line table's Parquet files, oldest first, tagged with its corpus."""
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir).select(F.lit(corpus).alias("corpus"), "line_id", "value")
+    return reader.parquet(source_dir).select(F.lit(corpus).alias("corpus"), "line_id", "value", *keep)
 
 
-def _complete_attempts(spark: SparkSession, folder: str) -> list[str]:
+def complete_attempts(spark: SparkSession, folder: str) -> list[str]:
     """Newest complete attempt folder of every batch under folder/batch=N."""
     paths = []
     for batch in list_dirs(spark, folder):
@@ -67,27 +68,27 @@ def _complete_attempts(spark: SparkSession, folder: str) -> list[str]:
     return paths
 
 
-def _attempt(folder: str, batch_id: int) -> str:
+def new_attempt(folder: str, batch_id: int) -> str:
     return f"{folder}/batch={batch_id:09d}/attempt-{uuid.uuid4().hex[:12]}"
 
 
-def _batch_number(path: str) -> int:
+def batch_number(path: str) -> int:
     return int(path.rstrip("/").rsplit("batch=", 1)[1].split("/", 1)[0])
 
 
-def _live_counts(spark: SparkSession, root: str) -> list[str]:
+def live_tables(spark: SparkSession, root: str) -> list[str]:
     """The newest committed base, if any, and every batch delta after the batches it folds."""
     bases = [b for b in list_dirs(spark, f"{root}/{BASES}") if path_exists(spark, f"{b}/_SUCCESS")]
-    deltas = _complete_attempts(spark, f"{root}/{DELTAS}")
+    deltas = complete_attempts(spark, f"{root}/{DELTAS}")
     if not bases:
         return deltas
     upto = int(bases[-1].rsplit("upto-", 1)[1].split("-", 1)[0])
-    return [bases[-1]] + [d for d in deltas if _batch_number(d) > upto]
+    return [bases[-1]] + [d for d in deltas if batch_number(d) > upto]
 
 
 def current_counts(spark: SparkSession, root: str) -> DataFrame:
     """The running count table: the per-key sum of the base and every later batch's delta."""
-    paths = _live_counts(spark, root)
+    paths = live_tables(spark, root)
     if not paths:
         return spark.createDataFrame([], "kind string, w1 string, w2 string, decade string, occurrences bigint")
     deltas = spark.read.parquet(*paths)
@@ -101,18 +102,18 @@ def compact_counts(spark: SparkSession, root: str) -> None:
     started are folded, and a later replay of a folded batch is skipped by
     its batch number.
     """
-    deltas = _complete_attempts(spark, f"{root}/{DELTAS}")
+    deltas = complete_attempts(spark, f"{root}/{DELTAS}")
     if len(deltas) <= 1:
         return
-    upto = max(_batch_number(d) for d in deltas)
-    folded = [p for p in _live_counts(spark, root) if "/batch=" not in p or _batch_number(p) <= upto]
+    upto = max(batch_number(d) for d in deltas)
+    folded = [p for p in live_tables(spark, root) if "/batch=" not in p or batch_number(p) <= upto]
     counts = spark.read.parquet(*folded).groupBy(*COUNT_KEY).agg(F.sum("occurrences").alias("occurrences"))
     counts.write.parquet(f"{root}/{BASES}/base-upto-{upto:09d}-{uuid.uuid4().hex[:8]}")
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     """All lines set aside so far: corpus, line_id, value, reason."""
-    paths = _complete_attempts(spark, f"{root}/{QUARANTINE}")
+    paths = complete_attempts(spark, f"{root}/{QUARANTINE}")
     if not paths:
         return spark.createDataFrame([], "corpus string, line_id bigint, value string, reason string")
     return spark.read.parquet(*paths)
@@ -120,7 +121,7 @@ def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def current_report(spark: SparkSession, root: str) -> DataFrame:
     """The report rewritten after the latest batch, as (decade, bigram, log_lambda, rank)."""
-    paths = _complete_attempts(spark, f"{root}/{REPORTS}")
+    paths = complete_attempts(spark, f"{root}/{REPORTS}")
     if not paths:
         return spark.createDataFrame([], "decade string, bigram string, log_lambda double, rank bigint")
     return read_report(spark, paths[-1])
@@ -139,18 +140,18 @@ class _BatchWriter:
             # Classify once; the side table and the counts both read the persisted result.
             classified = classify_lines(batch, self.stop).persist()
             (classified.where(F.col("reason").isNotNull()).select("corpus", "line_id", "value", "reason")
-             .write.parquet(_attempt(f"{self.root}/{QUARANTINE}", batch_id)))
+             .write.parquet(new_attempt(f"{self.root}/{QUARANTINE}", batch_id)))
             kept = clean_kept_ngrams(classified)
         else:
             kept = kept_ngrams(batch, self.stop, keep=[])
-        delta_path = _attempt(f"{self.root}/{DELTAS}", batch_id)
+        delta_path = new_attempt(f"{self.root}/{DELTAS}", batch_id)
         count_ngrams_by_decade(kept).write.parquet(delta_path)
         if self.quarantine:
             classified.unpersist()
-        if len(_live_counts(spark, self.root)) > self.max_live_deltas:
+        if len(live_tables(spark, self.root)) > self.max_live_deltas:
             compact_counts(spark, self.root)
         if self.report:
-            write_report(self._refreshed_report(spark, batch_id), _attempt(f"{self.root}/{REPORTS}", batch_id))
+            write_report(self._refreshed_report(spark, batch_id), new_attempt(f"{self.root}/{REPORTS}", batch_id))
 
     def _refreshed_report(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The report after this batch: decades counted since the last report are re-ranked, the rest carried over.
@@ -160,11 +161,11 @@ class _BatchWriter:
         may have run without a report in between; theirs count as new.
         """
         counts = current_counts(spark, self.root)
-        previous = [r for r in _complete_attempts(spark, f"{self.root}/{REPORTS}") if _batch_number(r) < batch_id]
+        previous = [r for r in complete_attempts(spark, f"{self.root}/{REPORTS}") if batch_number(r) < batch_id]
         if not previous:
             tables = split_count_table(counts)
             return top_collocations_from_counts(tables, self.k, totals_rows=tables.totals.count())
-        new = [d for d in _complete_attempts(spark, f"{self.root}/{DELTAS}") if _batch_number(d) > _batch_number(previous[-1])]
+        new = [d for d in complete_attempts(spark, f"{self.root}/{DELTAS}") if batch_number(d) > batch_number(previous[-1])]
         touched = spark.read.parquet(*new).select("decade").distinct()
         tables = split_count_table(counts.join(touched, "decade", "left_semi"))
         fresh = top_collocations_from_counts(tables, self.k, totals_rows=tables.totals.count())
