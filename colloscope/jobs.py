@@ -26,6 +26,7 @@ from colloscope.plans import collocations as plan
 from colloscope.plans import next_word, sliding
 from colloscope.plans import stages as ST
 from colloscope.plans.pruned import pruned_top_collocations
+from colloscope.plans.word_vectors import word_vectors_by_decade as learn_word_vectors
 from colloscope.session import new_output_dir
 from colloscope.sources import lines as L
 from colloscope.sources import stage
@@ -356,6 +357,11 @@ def word_partner_drift(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return A.word_partner_drift(_pair_stats(spark, corpus_dir))
 
 
+def word_vectors_by_decade(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """A vector of 50 numbers for each word and decade, learned from its partners, and how far it has moved."""
+    return learn_word_vectors(A.partner_weights(_pair_stats(spark, corpus_dir)), new_output_dir(spark, "word-vectors"))
+
+
 def _yearly_words(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Occurrences of every kept word by year, written once to a fresh shared folder."""
     words = _kept(spark, corpus_dir).where("arity = 1").groupBy(F.col("w1").alias("word"), "year")

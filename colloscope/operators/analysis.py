@@ -180,21 +180,28 @@ def corpus_keywords(words: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("decade", "word", a, b, more_in.alias("more_in"), "log_lambda", "rank")
 
 
-def word_partner_drift(pair_stats: DataFrame) -> DataFrame:
-    """How alike each word's right-hand partners are in a decade and in the one before.
+def partner_weights(pair_stats: DataFrame) -> DataFrame:
+    """The right-hand partners of each word in regular decades: w1, w2, decade, weight.
 
     Partners are the words seen after it more often than chance, weighted by the logarithm
-    of how much more often; similarity is the cosine of the two decades' weights.  Words
-    with partners in both decades get a row.
+    of how much more often.
     """
     c12, c1, c2, n = (F.col(c) for c in ("c12", "c1", "c2", "n"))
     exact = lambda x, y: x.cast("decimal(19,0)") * y.cast("decimal(19,0)")
     partners = pair_stats.where(is_regular_decade(F.col("decade")) & (c1 > 0) & (c2 > 0) & (n > 0)
                                 & (exact(c12, n) > exact(c1, c2)))
-    weight = F.log(c12.cast("double") * n / (c1.cast("double") * c2))
+    return partners.select("w1", "w2", "decade", F.log(c12.cast("double") * n / (c1.cast("double") * c2)).alias("weight"))
+
+
+def word_partner_drift(pair_stats: DataFrame) -> DataFrame:
+    """How alike each word's right-hand partners are in a decade and in the one before.
+
+    Similarity is the cosine of the two decades' partner weights.  Words with partners in both
+    decades get a row.
+    """
     # Each partner counts in its own decade and as a previous one in the next.
     none = F.lit(None).cast("double")
-    placed = partners.select("w1", "w2", "decade", weight.alias("weight")).select(
+    placed = partner_weights(pair_stats).select(
         F.col("w1").alias("word"), "w2", F.inline(F.array(
             F.struct("decade", F.col("weight").alias("now"), none.alias("before")),
             F.struct(next_decade(F.col("decade")).alias("decade"), none.alias("now"), F.col("weight").alias("before")))))
