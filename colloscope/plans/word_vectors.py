@@ -96,10 +96,10 @@ def word_vectors_by_decade(pairs: DataFrame, work_dir: str, size: int = 50, tole
 
     The dot products of a decade's vectors are those of a matrix of rank `size` that explains nearly as
     much of the squared weights as the best one.  Rounds go on until what all later ones could still
-    add, were each to add as little less than the last as in the slowest case, is below `tolerance` of
-    it.  shift is 1 - cosine of the
-    word's vectors in this decade and in the one before, null if it has none there or one is all 0.
-    Pairs must be unique and decades regular.  Tables are written to new folders under work_dir.
+    add, at the slowest pace of convergence, is below `tolerance` of it.
+
+    shift is 1 - cosine of the word's vectors in this decade and in the one before, null if it has
+    none there or one is all 0.  Pairs must be unique and decades regular.  Tables are written to new folders under work_dir.
     """
     spark, columns = pairs.sparkSession, min(size + EXTRA_COLUMNS, MAX_COLUMNS)
 
