@@ -122,9 +122,11 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int = 8) -> DataFrame:
     """All embeddings, as whole numbers of 1/1024, whitened: one row for each vector and component."""
-    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    scaled = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")) + 100_000)
-    vectors = read_table(spark, tables_dir, "embeddings").where(F.size("embedding") > 0).where(finite).select("vec_id", scaled.alias("x"))
+    # Components that are not finite become null before any arithmetic, which would overflow.
+    finite = lambda x: F.when(F.abs(x) < float("inf"), x.cast("double"))
+    scaled = F.transform("embedding", lambda x: F.floor(1024 * finite(x)) + 100_000)
+    vectors = (read_table(spark, tables_dir, "embeddings").select("vec_id", scaled.alias("x"))
+               .where((F.size("x") > 0) & F.forall("x", lambda x: x.isNotNull())))
     doubles = F.col("x").cast("array<double>").alias("vector")
     model = fit_whitening(vectors.select(doubles), components)
     if model is None or not len(model.variances):
