@@ -55,6 +55,9 @@ def test_stream_counts_each_record_once_and_quarantines(spark, scratch):
     query = start_count_stream(spark, f"{src_u}/*", f"{src_b}/*", stop_df(spark, ["the"]), root,
                                quarantine=True, max_files_per_trigger=1, max_live_deltas=1)
     query.awaitTermination()
+    # Record keys are kept on disk, and the session's own settings stay as they were.
+    assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     assert sorted(tuple(r) for r in current_counts(spark, root).collect()) == _expected(spark, True)
     reasons = sorted((r.line_id, r.reason) for r in quarantined_lines(spark, root).collect())
     assert reasons == [(103, "bad_count"), (104, "token_count")]
