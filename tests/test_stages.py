@@ -7,6 +7,7 @@ import shutil
 from colloscope.operators.counts import count_ngrams_by_decade
 from colloscope.plans.collocations import corpus_kept_ngrams
 from colloscope.plans.stages import STAGE_ORDER, StageRun, read_report, run_stages, write_count_tables
+from colloscope.session import write_in_folders
 from colloscope.sources.stage import read_stage_table, read_text_lines, write_report, write_stage_table
 from tests.conftest import lines_df, stop_df
 
@@ -152,3 +153,12 @@ def test_lines_parse_to_ngrams_with_null_for_a_bad_count(spark):
     lines = lines_df(spark, ["a\t1987\t10\t2\t1", " a b 1987 +6 x 1 ", "the 1987 1,204 1 1", "a 1987 9223372036854775808 1 1", "a 1987", ""])
     assert [tuple(r) for r in parse_ngram_lines(lines).orderBy("line_id").collect()] == [
         (0, 1, "a", None, "1987", 10), (1, 2, "a", "b", "1987", 6), (2, 1, "the", None, "1987", None), (3, 1, "a", None, "1987", None)]
+
+
+def test_tables_are_written_in_folders_with_settings_restored(spark, scratch):
+    rows = spark.range(1000, numPartitions=1).selectExpr("id", "cast(id % 2 as string) as kind")
+    write_in_folders(rows, f"{scratch}/out", "kind", 2)
+    written = [r.id for r in spark.read.parquet(f"{scratch}/out/kind=1").collect()]
+    assert written == list(range(1, 1000, 2))
+    assert spark.read.parquet(f"{scratch}/out").count() == 1000
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
