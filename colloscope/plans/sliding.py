@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colloscope.plans.collocations import REPORT_SIZE, top_collocations_from_ngrams
+from colloscope.operators.counts import CountTables, count_decade_totals
+from colloscope.plans.collocations import REPORT_SIZE, top_collocations_from_counts
+from colloscope.session import write_in_folders
+
+# Yearly counts that one task spreads over their spans, about.
+YEARLY_ROWS = 250_000
 
 
 def in_sliding_spans(yearly: DataFrame, span: int = 10) -> DataFrame:
@@ -31,5 +36,17 @@ def top_collocations_in_sliding_decades(kept: DataFrame, work_dir: str, k: int =
     yearly = (kept.where(F.col("year").rlike(r"\A[0-9]{4}\z")).groupBy("arity", "w1", "w2", "year")
               .agg(F.sum("occurrences").alias("occurrences")))
     yearly.write.parquet(path)
-    spans = in_sliding_spans(kept.sparkSession.read.schema(yearly.schema).parquet(path))
-    return top_collocations_from_ngrams(spans, k, work_dir=work_dir).withColumnRenamed("decade", "last_year")
+    spark = kept.sparkSession
+    stored = spark.read.schema(yearly.schema).parquet(path)
+    # All years of an n-gram lie in one of many small tasks, which sums its spans without another shuffle.
+    tasks = max(spark.sparkContext.defaultParallelism, stored.count() // YEARLY_ROWS)
+    spans = (in_sliding_spans(stored.repartition(tasks, "arity", "w1", "w2")).groupBy("arity", "w1", "w2", "decade")
+             .agg(F.sum("occurrences").alias("occurrences")))
+    counts = f"{work_dir.rstrip('/')}/counts"
+    write_in_folders(spans, counts, "arity", 2)
+    summed = spark.read.schema(spans.schema).parquet(counts)
+    unigrams = summed.where("arity = 1").select(F.col("w1").alias("word"), "decade", "occurrences")
+    bigrams = summed.where("arity = 2").select("w1", "w2", "decade", F.col("occurrences").alias("c12"))
+    # Years of four digits allow 10,000 totals at most.
+    tables = CountTables(unigrams, bigrams, count_decade_totals(unigrams), totals_rows=10_000)
+    return top_collocations_from_counts(tables, k).withColumnRenamed("decade", "last_year")
