@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from colloscope.llm.language_id import identify_languages, train_languages
 from colloscope.llm.license_texts import LICENSE_TEXTS
 from colloscope.llm.licenses import NOTICES, PHRASES, K, scan_licenses
-from colloscope.llm.mixing import calibrate, is_sampled, mixture_probabilities
+from colloscope.llm.mixing import calibrate, is_sampled, learn_topics, mixture_probabilities
 from colloscope.llm.toxicity import score_toxicity, train_toxicity
 
 CLEAN = [f"word{i}" for i in range(300)]
@@ -167,3 +167,8 @@ def test_license_labels_equal_a_search_of_all_places(spark):
     found = {r.doc_id: (r.labels, pytest.approx(r.score)) for r in rows}
     assert found == {i: labels_by_search(text) for i, text in enumerate(texts)}
     assert found[0][0] == found[1][0] == "" and all(label in found[i][0].split(",") for i, (label, _) in enumerate(LICENSE_TEXTS, 2))
+
+
+def test_topics_are_learned_from_every_text(spark):
+    words = spark.range(6000).selectExpr("array(concat('word', id % 7), concat('word', id % 5)) as words")
+    assert learn_topics(words, 2).stages[1].numDocs == 6000
