@@ -63,6 +63,23 @@ def test_stream_counts_each_record_once_and_quarantines(spark, scratch):
     assert reasons == [(103, "bad_count"), (104, "token_count")]
 
 
+def test_record_keys_are_dealt_by_cores_not_by_shuffle_partitions(spark, scratch):
+    src_u, src_b = os.path.join(scratch, "u"), os.path.join(scratch, "b")
+    _write_batches(spark, src_u, UNI_BATCHES)
+    _write_batches(spark, src_b, BI_BATCHES[:1])
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 50))
+    try:
+        for given, parts in ((None, max(streaming_counts.MIN_STATE_PARTITIONS, cores)), (3, 3)):
+            query = start_count_stream(spark, f"{src_u}/*", f"{src_b}/*", stop_df(spark, ["the", "x"]),
+                                       os.path.join(scratch, f"stream-{given}"), quarantine=True, state_partitions=given)
+            query.awaitTermination()
+            assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == parts
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 50)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
     src_u, src_b = os.path.join(scratch, "u"), os.path.join(scratch, "b")
     _write_batches(spark, src_u, UNI_BATCHES)
