@@ -172,3 +172,11 @@ def test_license_labels_equal_a_search_of_all_places(spark):
 def test_topics_are_learned_from_every_text(spark):
     words = spark.range(6000).selectExpr("array(concat('word', id % 7), concat('word', id % 5)) as words")
     assert learn_topics(words, 2).stages[1].numDocs == 6000
+
+
+def test_words_are_hashed_once_for_learning_and_drawing(spark):
+    docs = spark.createDataFrame([(i, f"w{i % 2} v{i % 2}", "s", "en") for i in range(20)], "doc_id long, text string, source string, lang string")
+    found = mixture_probabilities(docs, topics=2)
+    assert {r.n_tokens for r in found.collect()} == {2}
+    # The texts come back from the table that holds their hashed words.
+    assert any("mixture-words" in path for path in found.inputFiles())
