@@ -80,6 +80,16 @@ def test_record_keys_are_dealt_by_cores_not_by_shuffle_partitions(spark, scratch
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+@pytest.mark.parametrize("quarantine", [False, True])
+def test_keys_of_stop_word_lines_are_not_stored(spark, scratch, quarantine):
+    src_u, src_b = os.path.join(scratch, "u"), os.path.join(scratch, "b")
+    _write_batches(spark, src_u, [UNI_BATCHES[0], UNI_BATCHES[1]])
+    _write_batches(spark, src_b, [[(101, "s", "a b 1987 6 1 1"), (102, "s", "the b 1987 6 1 1")]])
+    query = start_count_stream(spark, f"{src_u}/*", f"{src_b}/*", stop_df(spark, ["the"]), os.path.join(scratch, "stream"), quarantine=quarantine)
+    query.awaitTermination()
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress) == 4
+
+
 def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
     src_u, src_b = os.path.join(scratch, "u"), os.path.join(scratch, "b")
     _write_batches(spark, src_u, UNI_BATCHES)
