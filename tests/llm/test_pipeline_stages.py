@@ -1,8 +1,10 @@
 """The filtering stages keep every column of a document, whatever its name."""
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_copies, drop_near_copies, mix_sources, reject_toxic
+from corpus_pipeline import BATCH_BYTES, BATCH_CONF, drop_copies, drop_near_copies, mix_sources, reject_toxic
 
 EXTRA = ["toxicity", "topic", "n_tokens", "sample_probability", "dropped_id", "marked_id", "kept", "cell_lang", "document"]
 
@@ -29,3 +31,20 @@ def test_stages_keep_columns_whose_names_they_use(spark, tables, stage):
 def test_copies_leave_one_document_each(spark, tables):
     docs, folder = tables
     assert sorted(row.doc_id for row in drop_copies(spark, docs, folder).collect()) == [1, 3, 4]
+
+
+def test_texts_reach_python_in_small_batches(spark, tables):
+    docs, folder = tables
+    long_texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("word "), 100_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    try:
+        reject_toxic(spark, docs, folder)
+        read = [row.size for row in long_texts.mapInArrow(sizes, "size long").collect()]
+    finally:
+        spark.conf.unset(BATCH_CONF)
+    assert sum(read) >= 40 * 500_000
+    assert max(read) < 2 * BATCH_BYTES
